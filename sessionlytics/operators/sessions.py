@@ -14,17 +14,20 @@ from sessionlytics.functions import fields
 from sessionlytics.functions.timekeys import PACIFIC, key_of, second_key
 
 
-def session_facts(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
+def session_facts(sessions: DataFrame, tz: str = PACIFIC, with_pages: bool = False) -> DataFrame:
     """Every key and dimension the reports use, one row per session.
 
     Columns: visitId, visitorId, visitStartTime, minute, hour, day,
-    hour_of_day, browser, os, country, target, source, hit_count, last_hit_ms.
+    hour_of_day, browser, os, country, target, source, hit_count, last_hit_ms,
+    and with ``with_pages`` the page path of every hit (``pages``).
     ``target`` and ``source`` are null for sessions without hits.
     """
+    pages = [F.col("hits.page.pagePath").alias("pages")] if with_pages else []
     sec = second_key("visitStartTime", tz)
     has_hits = fields.hit_count() > 0
+    visit_id = F.col("visitId") if "visitId" in sessions.columns else F.lit(None).cast("long")
     return sessions.select(
-        F.col("visitId"),
+        visit_id.alias("visitId"),
         F.col("fullVisitorId").alias("visitorId"),
         F.col("visitStartTime"),
         key_of(sec, "minute").alias("minute"),
@@ -38,6 +41,7 @@ def session_facts(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
         F.when(has_hits, fields.source_label()).alias("source"),
         fields.hit_count().alias("hit_count"),
         fields.last_hit_ms().alias("last_hit_ms"),
+        *pages,
     )
 
 
