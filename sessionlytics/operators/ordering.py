@@ -18,16 +18,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID, _IDX = "_pos_pid", "_pos_idx"
+# Columns added by :func:`tag_sorted`: partition index and index within it.
+PID, IDX = "_pos_pid", "_pos_idx"
 
 
-def _tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort ``df`` by ``order`` (range-partitioned) and add ``PID`` and ``IDX``:
+    the partition of each row and its index inside that partition. Earlier
+    partitions hold earlier rows. Checkpointed, so the tags are fixed.
+    """
     ordered = df.orderBy(*order)
     mid = F.monotonically_increasing_id()
     pid = F.spark_partition_id()
     # monotonically_increasing_id() is (partition index << 33) + row index.
     tagged = ordered.select(
-        "*", pid.alias(_PID), (mid - F.shiftleft(pid.cast("long"), 33)).alias(_IDX)
+        "*", pid.alias(PID), (mid - F.shiftleft(pid.cast("long"), 33)).alias(IDX)
     )
     return tagged.checkpoint(eager=True)
 
@@ -43,12 +48,12 @@ def with_position(
     group is given, so each group's rows are contiguous in the sort.
     """
     group = list(group)
-    tagged = _tagged(df, order)
-    per_part = tagged.groupBy(_PID, *group).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(_IDX).alias("_first")
+    tagged = tag_sorted(df, order)
+    per_part = tagged.groupBy(PID, *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(IDX).alias("_first")
     )
-    w = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    keys = [_PID, *group]
+    w = Window.partitionBy(*group).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [PID, *group]
     renamed = {k: f"_pos_key{i}" for i, k in enumerate(keys)}
     offsets = per_part.select(
         *[F.col(k).alias(renamed[k]) for k in keys],
@@ -58,5 +63,5 @@ def with_position(
     # One row per (partition, group) pair: bounded by partitions + groups.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = tagged.join(offsets, cond, "inner")
-    position = (F.col("_before") + F.col(_IDX) - F.col("_first") + 1).cast("long")
+    position = (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("long")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
