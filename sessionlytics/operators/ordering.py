@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlytics.sources.workdir import reliable_checkpoint
+
 # Columns added by :func:`tag_sorted`: partition index and index within it.
 PID, IDX = "_pos_pid", "_pos_idx"
 
@@ -34,7 +36,7 @@ def tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     tagged = ordered.select(
         "*", pid.alias(PID), (mid - F.shiftleft(pid.cast("long"), 33)).alias(IDX)
     )
-    return tagged.checkpoint(eager=True)
+    return reliable_checkpoint(tagged)
 
 
 def with_position(

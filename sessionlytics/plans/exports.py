@@ -23,7 +23,7 @@ from sessionlytics.operators.sessions import session_facts
 from sessionlytics.plans.reports import FIRST_DAY, LAST_DAY, REPORT_DAY, read_table
 from sessionlytics.sources import reports as report_files
 from sessionlytics.sources.exports import write_line_files
-from sessionlytics.sources.workdir import new_run_dir, path_exists
+from sessionlytics.sources.workdir import new_run_dir, path_exists, reliable_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +52,7 @@ def load_date_range(
     a single time; rejected lines are written to ``quarantine_path`` with
     their reason while their number is observed in the same pass.
     """
-    parsed = line_ops.parse_lines(line_ops.select_files(lines, start, stop)).checkpoint(
-        eager=True
-    )
+    parsed = reliable_checkpoint(line_ops.parse_lines(line_ops.select_files(lines, start, stop)))
     seen = Observation("rejected_lines")
     rejected = line_ops.rejected_lines(parsed).observe(seen, F.count(F.lit(1)).alias("n"))
     rejected.write.mode("errorifexists").parquet(quarantine_path)
@@ -199,7 +197,7 @@ def daily_reports(
     day = line_ops.valid_sessions(parsed, keep=()).where(
         on_local_days("visitStartTime", [stop], tz)
     )
-    facts = session_facts(day, tz).checkpoint(eager=True)
+    facts = reliable_checkpoint(session_facts(day, tz))
 
     report_files.write_report_csv(
         reports.count_sessions(facts, "hour", tz=tz), root, "visit_per_hour", stop, overwrite
@@ -254,7 +252,7 @@ def monthly_reports(
     src = lines if lines is not None else session_lines(spark, tables_dir)
     parsed = line_ops.parse_lines(line_ops.select_files(src, start, stop))
     sessions = line_ops.valid_sessions(parsed, keep=())
-    facts = session_facts(sessions, tz, with_pages=True).checkpoint(eager=True)
+    facts = reliable_checkpoint(session_facts(sessions, tz, with_pages=True))
 
     built = {
         "hourly_visit_pattern": (reports.hourly_visit_pattern(facts, tz), "visits"),

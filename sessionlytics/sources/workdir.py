@@ -4,11 +4,13 @@ Jobs that write intermediate tables, stream checkpoints or report outputs
 without an explicit destination take a fresh folder under the directory the
 session names in ``spark.checkpoint.dir`` (set on the cluster to shared
 storage that survives the loss of any executor). A machine-local temporary
-folder would vanish with its executor, so none is ever used here.
+folder would vanish with its executor, so one is only taken when the
+session runs on a single machine (a ``local`` master) and names no folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the only storage there is.
+        root = tempfile.mkdtemp(prefix="sessionlytics-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint directory: set spark.checkpoint.dir "
@@ -38,3 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint directory and cut its
+    lineage, so later stages (and retries after a lost executor) read the
+    stored rows instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
