@@ -22,10 +22,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
+# Written empty strings are quoted (""), so they read back as empty, not null.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# The reader would turn a quoted empty field into null like a bare one, so it
+# reads it as a private-use character and maps that back to "" afterwards.
+EMPTY_MARK = "\ue000"
+# Quoted values may span lines.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": EMPTY_MARK}
 
 
 def report_dir(root: str, name: str, stop_date: str) -> str:
@@ -52,7 +57,7 @@ def write_report_csv(
     out = report.repartition(1) if single_file else report
     (
         out.write.mode("overwrite" if overwrite else "errorifexists")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS)
         .csv(path)
     )
     return path
@@ -63,7 +68,15 @@ def read_report_csv(
 ) -> DataFrame:
     """Read every part file of a saved report with its declared schema."""
     ddl = schema or REPORT_SCHEMAS[name]
-    return spark.read.schema(ddl).options(**CSV_OPTIONS).csv(report_dir(root, name, stop_date))
+    raw = spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(report_dir(root, name, stop_date))
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.typeName() == "string"
+            else F.col(f.name)
+            for f in raw.schema.fields
+        ]
+    )
 
 
 def flow_path(root: str, stop_date: str) -> str:
