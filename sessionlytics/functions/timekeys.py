@@ -6,9 +6,9 @@ default), written as digit strings: second ``yyyyMMddHHmmss``, minute
 In the repeated autumn hour both real hours give the same keys, and no key
 names a wall-clock time that falls in the spring gap.
 
-The keys never depend on the session time zone: the epoch value is added to
-a zone-less ``TIMESTAMP_NTZ`` epoch, shifted from UTC to the target zone with
-``convert_timezone``, and printed with a plain string cast.
+The keys never depend on the session time zone. Reports group on integer
+buckets of the local wall clock and format the digit keys only for the
+aggregated rows.
 """
 
 from __future__ import annotations
@@ -30,20 +30,63 @@ _MAX_EAST = dt.timedelta(hours=14)
 _MAX_WEST = dt.timedelta(hours=12)
 
 
+GRAIN_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_wallclock(epoch_seconds: Column | str, tz: str = PACIFIC) -> Column:
-    """Wall-clock ``TIMESTAMP_NTZ`` in ``tz`` of an epoch-seconds column."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wallclock = F.timestamp_add("SECOND", _col(epoch_seconds), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wallclock)
+def local_seconds(epoch_seconds: Column | str, tz: str = PACIFIC) -> Column:
+    """Wall-clock time in ``tz`` as seconds since 1970-01-01 00:00 (a long).
+
+    ``from_utc_timestamp`` with a literal zone resolves the zone once per
+    task and gives the instant whose UTC wall clock equals the local wall
+    clock; its epoch seconds are the local wall clock as a plain number, so
+    every grain below is integer arithmetic on it. Both real hours of the
+    autumn repeat map to the same numbers; no number falls in a spring gap.
+    """
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_col(epoch_seconds)), tz))
+
+
+def bucket(local_secs: Column, grain: str) -> Column:
+    """Integer bucket of local wall-clock seconds: the minute, hour or day
+    number since the epoch, or the hour of day (0-23) for ``hour_of_day``.
+    Grouping on it is much cheaper than grouping on formatted text.
+    """
+    if grain == "hour_of_day":
+        return (F.pmod(local_secs, F.lit(86400)) / 3600).cast("long")
+    size = GRAIN_SECONDS[grain]
+    return ((local_secs - F.pmod(local_secs, F.lit(size))) / size).cast("long")
+
+
+def local_digits(local_secs: Column) -> Column:
+    """14-digit ``yyyyMMddHHmmss`` text of local wall-clock seconds, built
+    from integer fields (no timestamp formatting).
+    """
+    sod = F.pmod(local_secs, F.lit(86400))
+    date = F.date_from_unix_date(((local_secs - sod) / 86400).cast("int"))
+    number = (
+        F.year(date).cast("long") * 10_000_000_000
+        + F.month(date).cast("long") * 100_000_000
+        + F.dayofmonth(date).cast("long") * 1_000_000
+        + (sod / 3600).cast("long") * 10_000
+        + (F.pmod(sod, F.lit(3600)) / 60).cast("long") * 100
+        + F.pmod(sod, F.lit(60))
+    )
+    return F.lpad(number.cast("string"), 14, "0")
+
+
+def bucket_key(b: Column, grain: str) -> Column:
+    """The digit key of a bucket from :func:`bucket`."""
+    if grain == "hour_of_day":
+        return F.lpad(b.cast("string"), 2, "0")
+    return key_of(local_digits(b * GRAIN_SECONDS[grain]), grain)
 
 
 def second_key(epoch_seconds: Column | str, tz: str = PACIFIC) -> Column:
     """14-digit ``yyyyMMddHHmmss`` wall-clock key."""
-    return F.translate(local_wallclock(epoch_seconds, tz).cast("string"), "-: ", "")
+    return local_digits(local_seconds(epoch_seconds, tz))
 
 
 def key_of(second: Column, grain: str) -> Column:
@@ -101,11 +144,17 @@ def on_local_days(
         return F.lit(False)
     lo, hi = epoch_superset(days[0], days[-1])
     t = _col(epoch_seconds)
-    key = time_key(t, "day", tz)
-    exact = key == F.lit(days[0]) if len(days) == 1 else key.isin(days)
+    numbers = [day_number(d) for d in days]
+    day = bucket(local_seconds(t, tz), "day")
+    exact = day == F.lit(numbers[0]) if len(numbers) == 1 else day.isin(numbers)
     return (t >= F.lit(lo)) & (t < F.lit(hi)) & exact
 
 
+def day_number(day: str) -> int:
+    """Days since 1970-01-01 of a ``yyyyMMdd`` day."""
+    return (_day(day) - _day("19700101")).days
+
+
 def filter_report_day(sessions, day: str, tz: str = PACIFIC):
     """Sessions whose ``visitStartTime`` falls on local day ``day``, unchanged.
 
@@ -115,18 +164,29 @@ def filter_report_day(sessions, day: str, tz: str = PACIFIC):
     return sessions.where(on_local_days("visitStartTime", [day], tz))
 
 
-def parse_report_time(report, key_col: str = "time", fmt: str = "yyyyMMddHH"):
-    """Add ``ts``: the report key read as a wall-clock ``TIMESTAMP_NTZ``.
+def parse_report_time(report, key_col: str = "time", grain: str = "hour"):
+    """Add ``ts``: the report key (``yyyyMMdd``, ``yyyyMMddHH`` or
+    ``yyyyMMddHHmm`` by ``grain``) read as a wall-clock ``TIMESTAMP_NTZ``.
 
-    A key that does not match ``fmt`` or names no valid date gives null,
-    never an error. The exact-length test rejects keys that the lenient
-    parser would otherwise read by their prefix.
+    A key that does not match the pattern or names no valid date or time
+    gives null, never an error. The value is built from its digits, so it
+    never passes through the session time zone (where a wall-clock time in
+    that zone's spring gap would shift).
     """
     key = F.col(key_col)
-    width = len(fmt.replace("'", ""))
-    parsed = F.try_to_timestamp(key, F.lit(fmt)).cast("timestamp_ntz")
-    well_formed = key.rlike(r"^[0-9]+$") & (F.length(key) == width)
-    return report.withColumn("ts", F.when(well_formed, parsed))
+    width = KEY_LENGTHS[grain]
+    hour = F.substring(key, 9, 2).cast("int") if width >= 10 else F.lit(0)
+    minute = F.substring(key, 11, 2).cast("int") if width >= 12 else F.lit(0)
+    ts = F.try_make_timestamp_ntz(
+        F.substring(key, 1, 4).cast("int"),
+        F.substring(key, 5, 2).cast("int"),
+        F.substring(key, 7, 2).cast("int"),
+        hour,
+        minute,
+        F.lit(0),
+    )
+    well_formed = key.rlike(f"^[0-9]{{{width}}}$")
+    return report.withColumn("ts", F.when(well_formed, ts))
 
 
 def days_between(first_day: str, last_day: str) -> list[str]:

@@ -63,7 +63,9 @@ def with_position(
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
     )
     # One row per (partition, group) pair: bounded by partitions + groups.
+    # Without groups it is one row per partition, a proven bound, so it is
+    # broadcast; with groups adaptive execution decides from its real size.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
-    joined = tagged.join(offsets, cond, "inner")
+    joined = tagged.join(F.broadcast(offsets) if not group else offsets, cond, "inner")
     position = (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("long")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))

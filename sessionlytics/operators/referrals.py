@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlytics.functions.timekeys import PACIFIC, on_local_days
+from sessionlytics.functions.timekeys import PACIFIC, bucket, bucket_key, on_local_days
 from sessionlytics.operators.reports import as_facts, top_per_group
+from sessionlytics.sources.workdir import reliable_checkpoint
 
 OTHER_SOURCE = "other source"
 OTHER_TARGET = "other target"
@@ -37,11 +38,20 @@ def referral_pairs(sessions: DataFrame, day: str | None = None, tz: str = PACIFI
     facts = as_facts(sessions, tz)
     if day is not None:
         facts = facts.where(on_local_days("visitStartTime", [day], tz))
-    return (
+    counted = (
         facts.where(F.col("hit_count") > 0)
-        .groupBy(F.col("day").alias("date"), "target", "source")
+        .groupBy(bucket(F.col("local_s"), "day").alias("_d"), "target", "source")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    return counted.select(bucket_key(F.col("_d"), "day").alias("date"), "target", "source", "count")
+
+
+def _shared_pairs(sessions: DataFrame, day: str | None, tz: str) -> DataFrame:
+    """Pairs that feed several branches (the pairs themselves and both top
+    lists), checkpointed once so the sessions are scanned once rather than
+    once per branch. The pairs are an aggregate, far smaller than the input.
+    """
+    return reliable_checkpoint(referral_pairs(sessions, day, tz))
 
 
 def _top(pairs: DataFrame, name: str, k: int) -> DataFrame:
@@ -118,7 +128,7 @@ def referral_relabel(
     """Report-day pairs with names outside the top k renamed: ``source,
     target, count``. Pairs are not merged.
     """
-    pairs = referral_pairs(sessions, day, tz)
+    pairs = _shared_pairs(sessions, day, tz)
     return _relabel(pairs, _top(pairs, "source", k), _top(pairs, "target", k), [], True)
 
 
@@ -138,7 +148,7 @@ def referral_nodes(sessions: DataFrame, day: str, k: int = 5, tz: str = PACIFIC)
     targets in rank order, then ``other source`` and ``other target``, always
     listed and never de-duplicated.
     """
-    pairs = referral_pairs(sessions, day, tz)
+    pairs = _shared_pairs(sessions, day, tz)
     return _nodes(_top(pairs, "source", k), _top(pairs, "target", k), pairs.sparkSession)
 
 
@@ -186,7 +196,7 @@ def referral_flow_document(
     position order and ``links array<struct<source, target, value>>`` ordered
     by source then target.
     """
-    pairs = referral_pairs(sessions, day, tz)
+    pairs = _shared_pairs(sessions, day, tz)
     top_s, top_t = _top(pairs, "source", k), _top(pairs, "target", k)
     links = (
         _relabel(pairs, top_s, top_t, [], True)
@@ -204,7 +214,7 @@ def referral_links_per_day(sessions: DataFrame, k: int = 5, tz: str = PACIFIC) -
     ``WindowGroupLimit`` so no day's full name list is gathered in one task.
     """
     _check_k(k)
-    pairs = referral_pairs(sessions, None, tz)
+    pairs = _shared_pairs(sessions, None, tz)
 
     def per_day_top(name: str) -> DataFrame:
         totals = pairs.groupBy("date", name).agg(F.sum("count").cast("long").alias("count"))

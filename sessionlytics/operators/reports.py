@@ -18,10 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import fields
-from sessionlytics.functions.timekeys import PACIFIC, key_of, on_local_days, second_key
+from sessionlytics.functions.timekeys import (
+    PACIFIC,
+    bucket,
+    bucket_key,
+    day_number,
+    local_seconds,
+    on_local_days,
+)
 from sessionlytics.operators.sessions import session_facts
 
-FACT_COLUMNS = ("visitorId", "visitStartTime", "minute", "hour", "day", "hour_of_day")
+FACT_COLUMNS = ("visitorId", "visitStartTime", "local_s")
 
 # Output column name of each dimension.
 DIMENSIONS = {"os": "os", "browser": "browser", "country": "country"}
@@ -53,11 +60,14 @@ def count_sessions(
     or ``count``.
     """
     facts = _on_day(as_facts(sessions, tz), day, tz)
-    keys = [F.col(grain).alias("time")]
+    keys = [bucket(F.col("local_s"), grain).alias("_b")]
+    dims = []
     if dimension is not None:
         keys.append(F.col(dimension).alias(DIMENSIONS[dimension]))
+        dims.append(DIMENSIONS[dimension])
     name = count_name or ("visits" if dimension is None else "count")
-    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    counted = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return counted.select(bucket_key(F.col("_b"), grain).alias("time"), *dims, name)
 
 
 def count_visitors(
@@ -69,9 +79,10 @@ def count_visitors(
     count as one visitor.
     """
     facts = _on_day(as_facts(sessions, tz), day, tz)
-    return facts.groupBy(F.col(grain).alias("time")).agg(
+    counted = facts.groupBy(bucket(F.col("local_s"), grain).alias("_b")).agg(
         fields.distinct_visitors("visitorId").alias("visitors")
     )
+    return counted.select(bucket_key(F.col("_b"), grain).alias("time"), "visitors")
 
 
 def approx_visitors(
@@ -83,9 +94,10 @@ def approx_visitors(
     HyperLogLog++ sketch of fixed size instead of every id it has seen.
     """
     facts = as_facts(sessions, tz)
-    return facts.groupBy(F.col(grain).alias("time")).agg(
+    counted = facts.groupBy(bucket(F.col("local_s"), grain).alias("_b")).agg(
         fields.approx_distinct_visitors("visitorId", rsd).alias("visitors")
     )
+    return counted.select(bucket_key(F.col("_b"), grain).alias("time"), "visitors")
 
 
 def visits_per_hour(sessions: DataFrame, day: str, tz: str = PACIFIC) -> DataFrame:
@@ -112,19 +124,22 @@ def average_duration(sessions: DataFrame, grain: str = "day", tz: str = PACIFIC)
     """
     facts = as_facts(sessions, tz)
     kept = facts.where(F.col("last_hit_ms").isNotNull() & (F.col("last_hit_ms") != 0))
-    return kept.groupBy(F.col(grain).alias("time")).agg(
+    means = kept.groupBy(bucket(F.col("local_s"), grain).alias("_b")).agg(
         (F.sum("last_hit_ms").cast("double") / F.lit(1000.0) / F.count(F.lit(1))).alias(
             "duration"
         )
     )
+    return means.select(bucket_key(F.col("_b"), grain).alias("time"), "duration")
 
 
 def _page_paths(sessions: DataFrame, tz: str) -> DataFrame:
-    """(day, pages) per session, from nested sessions or a frame with ``pages``."""
-    if "pages" in sessions.columns and "day" in sessions.columns:
-        return sessions.select("day", "pages")
+    """(day number, pages) per session, from nested sessions or a frame with
+    ``pages`` and ``local_s``.
+    """
+    if "pages" in sessions.columns and "local_s" in sessions.columns:
+        return sessions.select(bucket(F.col("local_s"), "day").alias("_d"), "pages")
     return sessions.select(
-        key_of(second_key("visitStartTime", tz), "day").alias("day"),
+        bucket(local_seconds("visitStartTime", tz), "day").alias("_d"),
         F.col("hits.page.pagePath").alias("pages"),
     )
 
@@ -135,12 +150,13 @@ def page_hits_per_day(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
     Every hit counts, of any type and repeats included, on the day its
     session started. Paths are kept exactly, query strings included.
     """
-    return (
+    counted = (
         _page_paths(sessions, tz)
-        .select(F.col("day").alias("date"), F.explode("pages").alias("pagePath"))
-        .groupBy("date", "pagePath")
+        .select("_d", F.explode("pages").alias("pagePath"))
+        .groupBy("_d", "pagePath")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    return counted.select(bucket_key(F.col("_d"), "day").alias("date"), "pagePath", "count")
 
 
 def top_per_group(
@@ -185,9 +201,15 @@ def country_day_pivot(sessions: DataFrame, days: Sequence[str], tz: str = PACIFI
     and the epoch range of the list is pushed to the scan.
     """
     facts = as_facts(sessions, tz).where(on_local_days("visitStartTime", days, tz))
-    pivoted = facts.groupBy("country").pivot("day", list(days)).agg(F.count(F.lit(1)))
+    numbers = [day_number(d) for d in days]
+    pivoted = (
+        facts.select("country", bucket(F.col("local_s"), "day").alias("_d"))
+        .groupBy("country")
+        .pivot("_d", numbers)
+        .agg(F.count(F.lit(1)))
+    )
     return pivoted.select(
-        "country", *[F.col(f"`{d}`").cast("long").alias(d) for d in days]
+        "country", *[F.col(f"`{n}`").cast("long").alias(d) for n, d in zip(numbers, days)]
     )
 
 

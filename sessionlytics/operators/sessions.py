@@ -11,25 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import fields
-from sessionlytics.functions.timekeys import PACIFIC, key_of, second_key
+from sessionlytics.functions.timekeys import PACIFIC, key_of, local_digits, local_seconds, second_key
 
 
 def session_facts(sessions: DataFrame, tz: str = PACIFIC, with_pages: bool = False) -> DataFrame:
     """Every key and dimension the reports use, one row per session.
 
-    Columns: visitId, visitorId, visitStartTime, minute, hour, day,
-    hour_of_day, browser, os, country, target, source, hit_count, last_hit_ms,
-    and with ``with_pages`` the page path of every hit (``pages``).
-    ``target`` and ``source`` are null for sessions without hits.
+    Columns: visitId, visitorId, visitStartTime, local_s (local wall-clock
+    seconds, which reports bucket on), minute, hour, day, hour_of_day,
+    browser, os, country, target, source, hit_count, last_hit_ms, and with
+    ``with_pages`` the page path of every hit (``pages``). ``target`` and
+    ``source`` are null for sessions without hits. Unused columns are pruned
+    by Catalyst, so the text keys cost nothing in reports that group on
+    ``local_s``.
     """
     pages = [F.col("hits.page.pagePath").alias("pages")] if with_pages else []
-    sec = second_key("visitStartTime", tz)
+    local_s = local_seconds("visitStartTime", tz)
+    sec = local_digits(local_s)
     has_hits = fields.hit_count() > 0
     visit_id = F.col("visitId") if "visitId" in sessions.columns else F.lit(None).cast("long")
     return sessions.select(
         visit_id.alias("visitId"),
         F.col("fullVisitorId").alias("visitorId"),
         F.col("visitStartTime"),
+        local_s.alias("local_s"),
         key_of(sec, "minute").alias("minute"),
         key_of(sec, "hour").alias("hour"),
         key_of(sec, "day").alias("day"),

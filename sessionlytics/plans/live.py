@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlytics.functions.timekeys import PACIFIC
+from sessionlytics.functions.timekeys import PACIFIC, bucket, local_seconds
 from sessionlytics.plans.reports import read_table
 from sessionlytics.sources.workdir import new_run_dir
 from sessionlytics.streaming import serving
@@ -283,9 +283,13 @@ def reconcile_live_counts(spark, tables_dir, out_root=None, tz=PACIFIC):
     """
     served = serve_minute_counts(spark, tables_dir, out_root)
     messages = read_topic_table(spark, tables_dir, "session_messages")
+    # Counting on the local minute number merges both real windows of the
+    # repeated autumn hour; the text is made for the counted rows only.
+    local_minute = bucket(local_seconds(F.unix_seconds("ts"), tz), "minute")
     batch = (
         live.parse_session_messages(messages)
-        .groupBy(live.wallclock_minute(live.minute_start(F.col("ts")), tz).alias("begin"))
+        .groupBy(local_minute.alias("_m"))
         .agg(F.count(F.lit(1)).alias("num"))
+        .select(live.wallclock_text(F.col("_m") * 60).alias("begin"), "num")
     )
     return serving.reconcile(served, batch)

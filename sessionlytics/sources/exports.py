@@ -57,9 +57,13 @@ def write_line_files(
     Rows are range-partitioned on (path, order), so a large file is written
     by many tasks in parallel and no task holds a whole file.
     """
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    ranged = (
+        lines.repartitionByRange(partitions, "path", order_col)
+        if partitions
+        else lines.repartitionByRange("path", order_col)
+    )
     (
-        lines.repartitionByRange(n, "path", order_col)
+        ranged
         .sortWithinPartitions("path", order_col)
         .select("path", "line")
         .write.partitionBy("path")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import fields
-from sessionlytics.functions.timekeys import PACIFIC
+from sessionlytics.functions.timekeys import PACIFIC, local_digits, local_seconds
 from sessionlytics.operators.ordering import IDX, PID, tag_sorted
 
 WATERMARK = "10 minutes"
@@ -181,10 +181,19 @@ def minute_start(instant: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 60) * 60)
 
 
+def wallclock_text(local_secs: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of local wall-clock seconds."""
+    d = local_digits(local_secs)
+    return F.concat(
+        F.substring(d, 1, 4), F.lit("-"), F.substring(d, 5, 2), F.lit("-"), F.substring(d, 7, 2),
+        F.lit(" "), F.substring(d, 9, 2), F.lit(":"), F.substring(d, 11, 2), F.lit(":"),
+        F.substring(d, 13, 2),
+    )
+
+
 def wallclock_minute(instant: Column, tz: str = PACIFIC) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` wall-clock text of an instant in ``tz``."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_wallclock(instant))
-    return F.date_trunc("second", local).cast("string")
+    return wallclock_text(local_seconds(F.unix_seconds(instant), tz))
 
 
 def late_messages(
