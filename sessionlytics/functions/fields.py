@@ -56,13 +56,15 @@ def distinct_visitors(visitor: Column | str = "visitorId") -> Column:
     ).cast("long")
 
 
-def approx_distinct_visitors(visitor: Column | str = "visitorId", rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct visitor ids, nulls counting as one.
-
-    Sketches merge map-side, so the state per group is a few kilobytes no
-    matter how many sessions it holds.
+def approx_distinct_visitors(visitor: Column | str = "visitorId", lg_k: int = 14) -> Column:
+    """Estimated distinct visitor ids, all null ids together counting as one.
+
+    Uses the DataSketches HLL sketch: it counts exactly while a group is
+    small (coupon list and set modes), so small groups carry no estimation
+    error, and switches to a fixed-size HLL (relative error about
+    1.04 / sqrt(2^lg_k), 0.8% at the default) for large ones. Sketches merge
+    map-side, so a group's state never grows with its number of sessions.
     """
     v = F.col(visitor) if isinstance(visitor, str) else visitor
-    return (
-        F.approx_count_distinct(v, rsd) + F.max(v.isNull()).cast("long")
-    ).cast("long")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k))
+    return (estimate + F.max(v.isNull()).cast("long")).cast("long")

@@ -86,16 +86,16 @@ def count_visitors(
 
 
 def approx_visitors(
-    sessions: DataFrame, grain: str = "hour", rsd: float = 0.01, tz: str = PACIFIC
+    sessions: DataFrame, grain: str = "hour", lg_k: int = 14, tz: str = PACIFIC
 ) -> DataFrame:
     """Estimated distinct visitors per local ``grain`` key: ``time, visitors``.
 
     For ranges where exact distinct counts are too costly: each group keeps a
-    HyperLogLog++ sketch of fixed size instead of every id it has seen.
+    sketch of bounded size instead of every id it has seen.
     """
     facts = as_facts(sessions, tz)
     counted = facts.groupBy(bucket(F.col("local_s"), grain).alias("_b")).agg(
-        fields.approx_distinct_visitors("visitorId", rsd).alias("visitors")
+        fields.approx_distinct_visitors("visitorId", lg_k).alias("visitors")
     )
     return counted.select(bucket_key(F.col("_b"), grain).alias("time"), "visitors")
 

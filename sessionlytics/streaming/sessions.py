@@ -121,17 +121,17 @@ def approx_visitors_per_minute(
     parsed: DataFrame,
     watermark: str | None = WATERMARK,
     window: str = WINDOW,
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
     """Estimated distinct visitors per window: ``begin``, ``visitors``.
 
-    Exact distinct counts are not allowed on streams; a HyperLogLog++ sketch
-    keeps each window's state at a fixed size instead.
+    Exact distinct counts are not allowed on streams; an HLL sketch keeps
+    each window's state at a bounded size instead.
     """
     src = parsed.withWatermark("ts", watermark) if watermark else parsed
     return (
         src.groupBy(F.window("ts", window).alias("w"))
-        .agg(fields.approx_distinct_visitors("visitorId", rsd).alias("visitors"))
+        .agg(fields.approx_distinct_visitors("visitorId", lg_k).alias("visitors"))
         .select(F.col("w.start").alias("begin"), "visitors")
     )
 
