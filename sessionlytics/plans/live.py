@@ -242,9 +242,9 @@ def stream_decode_counts(spark, tables_dir):
     skipped is logged).
     """
     messages = read_topic_table(spark, tables_dir, "count_messages")
-    seen = Observation("skipped_counts")
-    counted = messages.observe(seen, serving.count_invalid_counts(messages).alias("n"))
-    return serving.decode_counts(counted)
+    skipped = messages.agg(serving.count_invalid_counts(messages).alias("n")).first()["n"]
+    log.info("skipped %d bad count messages", skipped)
+    return serving.decode_counts(messages)
 
 
 def upsert_sink(spark, tables_dir, out_root=None):

@@ -9,6 +9,8 @@ both survive a round trip.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,18 +89,48 @@ def flow_path(root: str, stop_date: str) -> str:
 def write_flow_json(
     document: DataFrame, root: str, stop_date: str, overwrite: bool = False
 ) -> str:
-    """Write the one-row flow document as JSON, keeping null fields."""
+    """Write the one-row flow document as the single JSON file
+    ``<root>/referral_path<stop_date>.json``, keeping null fields.
+
+    Spark writes the row into a staging folder made for this call; its one
+    part file is then renamed to the document's name and the staging folder
+    removed. Fails if the file exists unless ``overwrite`` is set.
+    """
+    spark = document.sparkSession
     path = flow_path(root, stop_date)
+    fs, target = _fs_path(spark, path)
+    if fs.exists(target):
+        if not overwrite:
+            raise FileExistsError(path)
+        fs.delete(target, False)
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (
         document.select("nodes", "links")
         .repartition(1)
-        .write.mode("overwrite" if overwrite else "errorifexists")
+        .write.mode("errorifexists")
         .option("ignoreNullFields", "false")
-        .json(path)
+        .json(staging)
     )
+    _, staging_path = _fs_path(spark, staging)
+    parts = [
+        st.getPath()
+        for st in fs.listStatus(staging_path)
+        if st.getPath().getName().startswith("part-")
+    ]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    if not fs.rename(parts[0], target):
+        raise RuntimeError(f"could not move the flow document to {path}")
+    fs.delete(staging_path, True)
     return path
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def read_flow_json(spark: SparkSession, root: str, stop_date: str) -> DataFrame:
     """Read a saved flow document with its declared schema."""
     return spark.read.schema(FLOW_DOCUMENT).json(flow_path(root, stop_date))

@@ -126,13 +126,13 @@ def test_flow_document_round_trip_keeps_nulls(spark, out_dir):
     rows = [session(1, MIDNIGHT, hits=[(0, None)]), session(2, MIDNIGHT, source="s", referral="/r")]
     doc = referrals.referral_flow_document(sessions_df(spark, rows), "20160804")
     report_files.write_flow_json(doc, out_dir, "20160804")
-    files = os.listdir(os.path.join(out_dir, "referral_path20160804.json"))
-    text = "".join(
-        open(os.path.join(out_dir, "referral_path20160804.json", f), encoding="utf-8").read()
-        for f in files
-        if f.endswith(".json")
-    )
+    with open(os.path.join(out_dir, "referral_path20160804.json"), encoding="utf-8") as f:
+        text = f.read()
+    assert sorted(n for n in os.listdir(out_dir) if not n.startswith(".")) == ["referral_path20160804.json"]
     assert '"name":null' in text.replace(" ", "")
+    with pytest.raises(FileExistsError):
+        report_files.write_flow_json(doc, out_dir, "20160804")
+    report_files.write_flow_json(doc, out_dir, "20160804", overwrite=True)
     parsed = json.loads(text)
     assert parsed["nodes"][-2:] == [{"name": "other source"}, {"name": "other target"}]
     back = report_files.read_flow_json(spark, out_dir, "20160804")
