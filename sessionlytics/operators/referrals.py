@@ -226,3 +226,56 @@ def referral_links_per_day(sessions: DataFrame, k: int = 5, tz: str = PACIFIC) -
     return relabelled.groupBy("date", "source", "target").agg(
         F.sum("count").cast("long").alias("value")
     )
+
+
+def referral_flow_documents_per_day(
+    sessions: DataFrame, k: int = 5, tz: str = PACIFIC
+) -> DataFrame:
+    """The flow document of every local day with sessions that have hits:
+    ``date, nodes, links``, each day with its own top k sources and landing
+    pages (as :func:`referral_flow_document` for that day).
+
+    Each day's document holds at most 2k + 2 nodes and (k+1)^2 links, so the
+    per-day collection is bounded whatever the day's traffic.
+    """
+    _check_k(k)
+    pairs = _shared_pairs(sessions, None, tz)
+
+    def per_day_top(name: str) -> DataFrame:
+        totals = pairs.groupBy("date", name).agg(F.sum("count").cast("long").alias("count"))
+        return top_per_group(
+            totals, ["date"], [F.col("count").desc(), F.col(name).asc_nulls_first()], k
+        )
+
+    top_s, top_t = per_day_top("source"), per_day_top("target")
+    links = (
+        _relabel(pairs, top_s, top_t, ["date"], False)
+        .groupBy("date", "source", "target")
+        .agg(F.sum("count").cast("long").alias("value"))
+    )
+    others = pairs.select("date").distinct().select(
+        "date",
+        F.inline(
+            F.array(
+                F.struct(F.lit(2).alias("part"), F.lit(1).cast("long").alias("rank"), F.lit(OTHER_SOURCE).alias("name")),
+                F.struct(F.lit(3).alias("part"), F.lit(1).cast("long").alias("rank"), F.lit(OTHER_TARGET).alias("name")),
+            )
+        ),
+    )
+    nodes = (
+        top_s.select("date", F.lit(0).alias("part"), "rank", F.col("source").alias("name"))
+        .unionByName(top_t.select("date", F.lit(1).alias("part"), "rank", F.col("target").alias("name")))
+        .unionByName(others)
+    )
+    node = F.struct(F.col("part"), F.col("rank"), F.col("name"))
+    link = F.struct(F.col("source"), F.col("target"), F.col("value"))
+    node_t = "struct<part:int,rank:bigint,name:string>"
+    stacked = nodes.select("date", node.alias("n"), F.lit(None).cast(link_type()).alias("l")).unionByName(
+        links.select("date", F.lit(None).cast(node_t).alias("n"), link.alias("l"))
+    )
+    return stacked.groupBy("date").agg(
+        F.transform(
+            F.sort_array(F.collect_list("n")), lambda x: F.struct(x.getField("name").alias("name"))
+        ).alias("nodes"),
+        F.sort_array(F.collect_list("l")).alias("links"),
+    )

@@ -221,3 +221,35 @@ def dimension_series(report: DataFrame, dimension: str, value: str = "count") ->
     """
     points = F.sort_array(F.collect_list(F.struct(F.col("time"), F.col(value))))
     return report.groupBy(dimension).agg(points.alias("points"))
+
+
+def exit_pages_per_day(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
+    """Sessions per local start day by the page of their last hit (as
+    recorded): ``date, pagePath, sessions``. Sessions without hits are left
+    out; a null path is its own group.
+    """
+    exits = sessions.where(fields.hit_count() > 0).select(
+        bucket(local_seconds("visitStartTime", tz), "day").alias("_d"),
+        F.try_element_at(F.col("hits"), F.lit(-1)).getField("page").getField("pagePath").alias("pagePath"),
+    )
+    counted = exits.groupBy("_d", "pagePath").agg(F.count(F.lit(1)).alias("sessions"))
+    return counted.select(bucket_key(F.col("_d"), "day").alias("date"), "pagePath", "sessions")
+
+
+def bounce_rate_per_day(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
+    """Per local day and landing page: sessions with hits, bounces (sessions
+    with exactly one hit) and their share: ``date, target, sessions, bounces,
+    bounce_rate``.
+    """
+    facts = as_facts(sessions, tz).where(F.col("hit_count") > 0)
+    counted = facts.groupBy(bucket(F.col("local_s"), "day").alias("_d"), "target").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("hit_count") == 1, 1)).alias("bounces"),
+    )
+    return counted.select(
+        bucket_key(F.col("_d"), "day").alias("date"),
+        "target",
+        "sessions",
+        "bounces",
+        (F.col("bounces").cast("double") / F.col("sessions")).alias("bounce_rate"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionlytics.functions import timekeys
 from sessionlytics.operators import referrals, reports, sessions
+from sessionlytics.operators.ordering import with_position
 from sessionlytics.sources import reports as report_files
 from sessionlytics.sources.workdir import new_run_dir
 
@@ -147,8 +148,6 @@ def top_pages_per_day(spark, tables_dir, n=10, out_root=None, stop_date=LAST_DAY
 
 def report_key_order(spark, tables_dir):
     """os_per_day sorted by (time, os) in binary order with a 1-based position."""
-    from sessionlytics.operators.ordering import with_position
-
     return with_position(
         os_per_day(spark, tables_dir),
         [F.col("time").asc_nulls_first(), F.col("os").asc_nulls_first()],
@@ -191,6 +190,18 @@ def referral_links_per_day(spark, tables_dir, k=5):
     return referrals.referral_links_per_day(web_sessions(spark, tables_dir), k)
 
 
+def referral_flow_documents_per_day(spark, tables_dir, k=5):
+    return referrals.referral_flow_documents_per_day(web_sessions(spark, tables_dir), k)
+
+
+def exit_pages_per_day(spark, tables_dir):
+    return reports.exit_pages_per_day(web_sessions(spark, tables_dir))
+
+
+def bounce_rate_per_day(spark, tables_dir):
+    return reports.bounce_rate_per_day(web_sessions(spark, tables_dir))
+
+
 def report_csv_sink(spark, tables_dir, out_root=None, stop_date=LAST_DAY, overwrite=False):
     """Write page_hits_per_day as ``popular_page<stop_date>/`` and read it back."""
     root = out_root or new_run_dir(spark, "reports")
