@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionlytics.functions.columns import evaluate_once
 from sessionlytics.operators.ordering import with_position
 
 # Export file names carry their day: ga_sessions_yyyyMMdd.json.
@@ -38,9 +39,13 @@ _LOOSE_SCHEMA = (
 )
 
 
+# Outer white space removed from lines: space, tab, LF, vertical tab, form feed, CR.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def trim_outer(line: Column) -> Column:
-    """The line without leading and trailing white space (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    """The line without leading and trailing white space."""
+    return F.trim(line, F.lit(WHITE_SPACE))
 
 
 def file_day(path: Column) -> Column:
@@ -93,7 +98,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     trimmed = trim_outer(F.col(line_col))
     loose = F.from_json(trimmed, _LOOSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = lines.select("*", trimmed.alias("_trimmed"), loose.alias("_loose"))
+    staged = evaluate_once(lines, _trimmed=trimmed, _loose=loose)
     start = F.col("_loose.visitStartTime")
     start_long = F.when(start.rlike(r"^-?[0-9]+$"), start.try_cast("bigint"))
     reason = (

@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlytics.functions.columns import evaluate_once
 from sessionlytics.schema import MINUTE_COUNTS
 
 _CORRUPT = "_corrupt_record"
@@ -66,7 +67,7 @@ def decode_counts(messages: DataFrame, keep=("partition", "offset")) -> DataFram
         F.regexp_extract(begin, BEGIN_PATTERN, 1), F.lit(" "), F.regexp_extract(begin, BEGIN_PATTERN, 2)
     )
     return (
-        messages.select(*keep, _count_payload().alias("_p"))
+        evaluate_once(messages.select(*keep, "value"), _p=_count_payload())
         .where(_valid(p))
         .select(*keep, wallclock.alias("begin"), p.getField("num").try_cast("bigint").alias("num"))
         .where(F.col("num").isNotNull())

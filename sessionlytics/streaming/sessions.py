@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import fields
+from sessionlytics.functions.columns import evaluate_once
 from sessionlytics.functions.timekeys import PACIFIC, local_digits, local_seconds
 from sessionlytics.operators.ordering import IDX, PID, tag_sorted
 
@@ -89,7 +90,7 @@ def parse_session_messages(messages: DataFrame, keep=("partition", "offset")) ->
     Truncated JSON, a missing or non-integer start time and undecodable
     bytes give no row; the stream goes on. Resent copies each give a row.
     """
-    staged = messages.select(*keep, _payload(messages).alias("_p"))
+    staged = evaluate_once(messages.select(*keep, "value"), _p=_payload(messages))
     ts = event_time(F.col("_p"))
     return staged.select(
         *keep, ts.alias("ts"), F.col("_p.fullVisitorId").alias("visitorId")
