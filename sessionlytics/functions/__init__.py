@@ -1 +1,2 @@
-"""functions."""
+"""Column expressions: local wall-clock keys, per-session fields, and
+helpers for evaluating expressions once per row."""
