@@ -47,6 +47,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Sub-folders of ``path`` as (name, has a _SUCCESS marker); empty if none."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        if st.isDirectory():
+            p = st.getPath()
+            out.append((p.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))))
+    return out
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint directory and cut its
     lineage, so later stages (and retries after a lost executor) read the

@@ -118,12 +118,18 @@ class ServingTable:
     folds the changes over the base: a key with changes takes the largest
     ``num`` written for it in this run (window counts only grow, and two
     windows sharing a wall-clock text keep the larger), replacing its base
-    value. ``compact`` writes the folded table as a new base.
+    value.
+
+    So that reads stay cheap on a long-running stream, the changes up to a
+    batch are folded into ``compacted/upto=<id>`` (every ``compact_every``
+    batches when writing, or on demand); reads then take that snapshot plus
+    only the change folders after it, pruned by their batch id.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 100):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     @property
     def _base(self) -> str:
@@ -133,6 +139,10 @@ class ServingTable:
     def _changes(self) -> str:
         return f"{self.path}/changes"
 
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path}/compacted"
+
     def initialise(self, contents: DataFrame) -> None:
         """Store the table's contents before the first batch."""
         contents.select("begin", "num").write.mode("errorifexists").parquet(self._base)
@@ -144,6 +154,51 @@ class ServingTable:
             .write.mode("overwrite")
             .parquet(f"{self._changes}/batch={batch_id}")
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _snapshot(self) -> int | None:
+        """Batch id of the newest complete compacted snapshot."""
+        from sessionlytics.sources.workdir import list_dirs
+
+        done = [
+            int(name.split("=", 1)[1])
+            for name, complete in list_dirs(self.spark, self._compacted)
+            if name.startswith("upto=") and complete
+        ]
+        return max(done) if done else None
+
+    def _folded_changes(self, upto: int | None = None) -> DataFrame | None:
+        """Largest ``num`` per key over all changes (up to ``upto`` if given)."""
+        from sessionlytics.sources.workdir import path_exists
+
+        snapshot = self._snapshot()
+        parts = []
+        if snapshot is not None:
+            parts.append(
+                self.spark.read.schema(MINUTE_COUNTS).parquet(f"{self._compacted}/upto={snapshot}")
+            )
+        if path_exists(self.spark, self._changes):
+            changes = self.spark.read.schema("begin string, num bigint, batch int").parquet(
+                self._changes
+            )
+            if snapshot is not None:
+                changes = changes.where(F.col("batch") > snapshot)
+            if upto is not None:
+                changes = changes.where(F.col("batch") <= upto)
+            parts.append(changes.select("begin", "num"))
+        if not parts:
+            return None
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        return latest_per_key(merged)
+
+    def compact(self, upto: int) -> None:
+        """Fold the changes up to batch ``upto`` into one snapshot."""
+        folded = self._folded_changes(upto)
+        if folded is not None:
+            folded.write.mode("overwrite").parquet(f"{self._compacted}/upto={upto}")
 
     def read(self) -> DataFrame:
         from sessionlytics.sources.workdir import path_exists
@@ -153,16 +208,8 @@ class ServingTable:
             if path_exists(self.spark, self._base)
             else self.spark.createDataFrame([], MINUTE_COUNTS)
         )
-        if not path_exists(self.spark, self._changes):
-            return base
-        changes = self.spark.read.schema("begin string, num bigint, batch int").parquet(self._changes)
-        return apply_updates(base, latest_per_key(changes))
-
-    def compact(self, new_path: str) -> "ServingTable":
-        """Write the folded table as the base of a new table at ``new_path``."""
-        table = ServingTable(self.spark, new_path)
-        table.initialise(self.read())
-        return table
+        folded = self._folded_changes()
+        return base if folded is None else apply_updates(base, folded)
 
 
 def upsert_dbapi(

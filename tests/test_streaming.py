@@ -178,3 +178,20 @@ def test_positions_match_brute_force(spark):
     assert got == want
     overall = {r.id: r.position for r in with_position(df, [F.col("k"), F.col("id")]).collect()}
     assert overall == {r[2]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[2])), 1)}
+
+
+def test_serving_table_compaction_keeps_results(spark, out_dir):
+    rng = random.Random(5)
+    plain = serving.ServingTable(spark, os.path.join(out_dir, "plain"), compact_every=None)
+    compacting = serving.ServingTable(spark, os.path.join(out_dir, "compacting"), compact_every=3)
+    prior = spark.createDataFrame([("a", 100), ("z", 9)], "begin string, num long")
+    plain.initialise(prior)
+    compacting.initialise(prior)
+    for batch_id in range(8):
+        rows = [(rng.choice("abcd"), rng.randint(1, 50)) for _ in range(5)]
+        df = spark.createDataFrame(rows, "begin string, num long")
+        plain.write_batch(df, batch_id)
+        compacting.write_batch(df, batch_id)
+    compacting.write_batch(df, 7)
+    assert compacting._snapshot() == 6
+    assert sorted(compacting.read().collect()) == sorted(plain.read().collect())
