@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlytics.sources.workdir import reliable_checkpoint
+from sessionlytics.sources.workdir import join_small, reliable_checkpoint
 
 # Columns added by :func:`tag_sorted`: partition index and index within it.
 PID, IDX = "_pos_pid", "_pos_idx"
@@ -62,10 +62,9 @@ def with_position(
         "_first",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
     )
-    # One row per (partition, group) pair: bounded by partitions + groups.
-    # Without groups it is one row per partition, a proven bound, so it is
-    # broadcast; with groups adaptive execution decides from its real size.
+    # One row per (partition, group) pair: at most partitions + groups rows,
+    # broadcast after its size is checked.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
-    joined = tagged.join(F.broadcast(offsets) if not group else offsets, cond, "inner")
+    joined = join_small(tagged, offsets, cond, "inner")
     position = (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("long")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))

@@ -6,8 +6,8 @@ counted first; the top-k lists are chosen from those counts, independently
 for sources and targets; names outside them are pooled as ``other source`` /
 ``other target``.
 
-The top-k lists are at most ``k`` rows (per day), so joining them is a
-broadcast of a proven size. Null names stay null and are matched with
+The top-k list of one day is at most ``k`` rows, so joining it is a
+broadcast of a proven size; per-day lists are broadcast after a size check. Null names stay null and are matched with
 null-safe equality plus a match flag, so a null page can be a top target.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sessionlytics.functions.timekeys import PACIFIC, bucket, bucket_key, on_local_days
 from sessionlytics.operators.reports import as_facts, top_per_group
-from sessionlytics.sources.workdir import reliable_checkpoint
+from sessionlytics.sources.workdir import join_small, reliable_checkpoint
 
 OTHER_SOURCE = "other source"
 OTHER_TARGET = "other target"
@@ -97,8 +97,8 @@ def _relabel(
     """Rename names outside their top list; ``keys`` are extra join keys (the day).
 
     ``broadcast`` is set when the top lists hold at most k rows; per-day lists
-    grow with the number of days, so they are left to adaptive execution,
-    which broadcasts them at run time only when their measured size is small.
+    hold k rows per day, so they are broadcast only after their size is
+    checked (:func:`join_small`).
     """
 
     def side(top: DataFrame, name: str, tag: str) -> DataFrame:
@@ -106,14 +106,17 @@ def _relabel(
         out = top.select(*cols, F.col(name).alias(f"{tag}_name"), F.lit(True).alias(tag))
         return F.broadcast(out) if broadcast else out
 
+    def join(left: DataFrame, right: DataFrame, on) -> DataFrame:
+        return left.join(right, on, "left") if broadcast else join_small(left, right, on, "left")
+
     def cond(tag: str, name: str):
         c = F.col(name).eqNullSafe(F.col(f"{tag}_name"))
         for k in keys:
             c = c & (F.col(k) == F.col(f"{tag}_{k}"))
         return c
 
-    joined = pairs.join(side(top_sources, "source", "_s"), cond("_s", "source"), "left")
-    joined = joined.join(side(top_targets, "target", "_t"), cond("_t", "target"), "left")
+    joined = join(pairs, side(top_sources, "source", "_s"), cond("_s", "source"))
+    joined = join(joined, side(top_targets, "target", "_t"), cond("_t", "target"))
     return joined.select(
         *[F.col(c) for c in keys],
         F.when(F.col("_s"), F.col("source")).otherwise(F.lit(OTHER_SOURCE)).alias("source"),

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlytics.sources.workdir import join_small
+
 
 def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``path, line_no, line`` for every line of the given text files or folders."""
@@ -40,8 +42,9 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    joined = raw.join(
-        offsets, (raw["path"] == offsets["_path"]) & (raw["_block"] == offsets["_blk"])
+    # One row per split: broadcast after its size is checked.
+    joined = join_small(
+        raw, offsets, (F.col("path") == F.col("_path")) & (F.col("_block") == F.col("_blk"))
     )
     line_no = (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long")
     return joined.select("path", line_no.alias("line_no"), "line")

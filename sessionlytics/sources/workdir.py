@@ -70,3 +70,20 @@ def reliable_checkpoint(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest small side broadcast by join_small (rows).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big, small, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS):
+    """Join ``big`` with a side expected to be small, broadcasting it only
+    after checking its size.
+
+    The small side is checkpointed (so it is computed once and its count is
+    exact), counted, and broadcast when it has at most ``max_rows`` rows;
+    beyond that the join falls back to a shuffle join chosen by Spark.
+    """
+    small = reliable_checkpoint(small)
+    side = small.hint("broadcast") if small.count() <= max_rows else small
+    return big.join(side, on, how)
