@@ -27,13 +27,10 @@ from pyspark.sql import functions as F
 from sessionlytics.functions.timekeys import PACIFIC
 from sessionlytics.operators import lines as line_ops
 from sessionlytics.plans import exports, live
-from sessionlytics.sources.exports import read_export_files
+from sessionlytics.sources.exports import export_files_in_range, read_export_files
 from sessionlytics.streaming import serving
 from sessionlytics.streaming import sessions as stream_ops
 
-log = logging.getLogger("sessionlytics")
-
-
 def _settings(args) -> dict:
     settings = {"daily": True, "monthly": True}
     if args.config:
@@ -54,7 +51,8 @@ def _settings(args) -> dict:
 
 def run_reports(spark: SparkSession, args) -> None:
     s = _settings(args)
-    lines = read_export_files(spark, s["folder"])
+    paths = export_files_in_range(spark, s["folder"], s["start_date"], s["stop_date"])
+    lines = read_export_files(spark, paths)
     if s["daily"]:
         exports.daily_reports(
             spark, None, s["start_date"], s["stop_date"], args.out, args.overwrite, args.tz, lines
@@ -100,7 +98,8 @@ def run_live(spark: SparkSession, args) -> None:
 
 def run_publish(spark: SparkSession, args) -> None:
     """Backfill the session topic from the export files of a date range."""
-    lines = line_ops.select_files(read_export_files(spark, args.folder), args.start_date, args.stop_date)
+    paths = export_files_in_range(spark, args.folder, args.start_date, args.stop_date)
+    lines = read_export_files(spark, paths)
     messages = line_ops.session_messages(line_ops.parse_lines(lines))
     (
         messages.select(F.col("value"))

@@ -11,17 +11,50 @@ a whole file in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlytics.schema import EXPORT_LINES
 from sessionlytics.sources.workdir import join_small
 
 
+# Export file names carry their day: ga_sessions_yyyyMMdd.json.
+EXPORT_NAME = re.compile(r"^ga_sessions_([0-9]{8})\.json$")
+
+
+def export_files_in_range(spark: SparkSession, folder: str, start: str, stop: str) -> list[str]:
+    """Paths of the export files under ``folder`` (any depth, any Hadoop file
+    system) whose file-name day lies in ``start..stop`` inclusive.
+
+    Only file names are listed, on the driver; no file is opened, so a short
+    range is read without touching the rest of the archive.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        path = it.next().getPath()
+        m = EXPORT_NAME.match(path.getName())
+        if m and start <= m.group(1) <= stop:
+            found.append(path.toString())
+    return sorted(found)
+
+
 def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``path, line_no, line`` for every line of the given text files or folders."""
+    """``path, line_no, line`` for every line of the given text files or folders.
+
+    An empty list gives an empty frame with the same columns.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        return spark.createDataFrame([], EXPORT_LINES)
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -12,7 +12,7 @@ from sessionlytics.operators import lines as line_ops
 from sessionlytics.operators import referrals
 from sessionlytics.plans import exports
 from sessionlytics.sources import reports as report_files
-from sessionlytics.sources.exports import read_export_files, write_line_files
+from sessionlytics.sources.exports import export_files_in_range, read_export_files, write_line_files
 from tests.sessions_fixture import session, sessions_df
 
 MIDNIGHT = 1470294000
@@ -192,3 +192,15 @@ def test_messages_keep_original_bytes(spark):
     msg = msgs.select("value", F.unix_seconds("timestamp").alias("t")).first()
     assert bytes(msg.value).decode("utf-8") == line
     assert msg.t == MIDNIGHT
+
+
+def test_files_selected_by_name_before_reading(spark, out_dir):
+    for sub, day in (("a", "20160803"), ("a", "20160804"), ("b/c", "20160805"), ("b", "20160806")):
+        os.makedirs(os.path.join(out_dir, sub), exist_ok=True)
+        write_file(os.path.join(out_dir, sub), f"ga_sessions_{day}.json", [export_line(1, MIDNIGHT)])
+    write_file(out_dir, "notes_20160804.json", ["not an export"])
+    picked = export_files_in_range(spark, out_dir, "20160804", "20160805")
+    assert [p.rsplit("/", 2)[-2:] for p in picked] == [["a", "ga_sessions_20160804.json"], ["c", "ga_sessions_20160805.json"]]
+    assert read_export_files(spark, picked).count() == 2
+    empty = read_export_files(spark, [])
+    assert empty.count() == 0 and empty.columns == ["path", "line_no", "line"]
