@@ -28,7 +28,7 @@ tt AS (SELECT target FROM dp GROUP BY target QUALIFY row_number() OVER (ORDER BY
 rl AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM ts WHERE ts.source IS NOT DISTINCT FROM dp.source) THEN source ELSE 'other source' END AS s,
               CASE WHEN EXISTS (SELECT 1 FROM tt WHERE tt.target IS NOT DISTINCT FROM dp.target) THEN target ELSE 'other target' END AS t,
               count FROM dp),
-links AS (SELECT s, t, sum(count) AS value FROM rl GROUP BY 1, 2)
+links AS (SELECT s, t, CAST(sum(count) AS BIGINT) AS value FROM rl GROUP BY 1, 2)
 SELECT 'visit_per_hour' AS report, count(*) AS rows, sum(n)::BIGINT AS total FROM vh
 UNION ALL SELECT 'visitor_per_hour', count(*), sum(v)::BIGINT FROM vh
 UNION ALL SELECT 'referral_path', count(*), sum(value)::BIGINT FROM links

@@ -7,7 +7,7 @@ rl AS (SELECT p.date,
               CASE WHEN EXISTS (SELECT 1 FROM ts WHERE ts.date = p.date AND ts.source IS NOT DISTINCT FROM p.source) THEN p.source ELSE 'other source' END AS source,
               CASE WHEN EXISTS (SELECT 1 FROM tt WHERE tt.date = p.date AND tt.target IS NOT DISTINCT FROM p.target) THEN p.target ELSE 'other target' END AS target,
               count FROM pairs p),
-links AS (SELECT date, source, target, sum(count) AS value FROM rl GROUP BY 1, 2, 3),
+links AS (SELECT date, source, target, CAST(sum(count) AS BIGINT) AS value FROM rl GROUP BY 1, 2, 3),
 nodes AS (SELECT date, 0 AS part, rank, source AS name FROM ts UNION ALL SELECT date, 1, rank, target FROM tt
           UNION ALL SELECT DISTINCT date, 2, 1, 'other source' FROM pairs
           UNION ALL SELECT DISTINCT date, 3, 1, 'other target' FROM pairs),

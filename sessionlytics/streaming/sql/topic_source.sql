@@ -1,2 +1,2 @@
--- Every message of the session topic once.
-SELECT "partition", "offset", "timestamp", value FROM session_messages
+-- Every message of the session topic once; the stored broker time is UTC.
+SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value FROM session_messages
