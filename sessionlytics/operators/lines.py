@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlytics.functions.columns import evaluate_once
-from sessionlytics.operators.ordering import with_position
+from sessionlytics.operators.ordering import positions_of, tag_sorted
 
 # Export file names carry their day: ga_sessions_yyyyMMdd.json.
 FILE_DAY_PATTERN = r"(^|/)ga_sessions_([0-9]{8})\.json$"
@@ -135,18 +135,30 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
-def sort_by_start_time(parsed: DataFrame) -> DataFrame:
+def _sort_order() -> list[Column]:
+    return [F.col("path").asc_nulls_first(), F.col("visitStartTime"), F.col("line")]
+
+
+def sorted_valid_lines(parsed: DataFrame) -> DataFrame:
+    """Valid lines (trimmed, not re-encoded) range-partitioned and sorted by
+    file, visit start time and text, tagged with their partition and index
+    (see :func:`sessionlytics.operators.ordering.tag_sorted`).
+    """
+    valid = parsed.where(F.col("reason").isNull()).select(
+        "path", "visitStartTime", F.col("trimmed").alias("line")
+    )
+    return tag_sorted(valid, _sort_order())
+
+
+def sort_by_start_time(parsed: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """Valid lines of each file in visit start order, ties by the trimmed
     text in binary order: ``path, position, line`` (trimmed, not re-encoded).
 
     One global range-partitioned sort; positions within each file come from
     per-partition counts, so a large file is spread over many tasks.
     """
-    valid = parsed.where(F.col("reason").isNull()).select(
-        "path", "visitStartTime", F.col("trimmed").alias("line")
-    )
-    order = [F.col("path").asc_nulls_first(), F.col("visitStartTime"), F.col("line")]
-    return with_position(valid, order, group=["path"]).select("path", "position", "line")
+    rows = tagged if tagged is not None else sorted_valid_lines(parsed)
+    return positions_of(rows, ["path", "line"], group=["path"]).select("path", "position", "line")
 
 
 def systematic_sample(lines: DataFrame, n: int = 100) -> DataFrame:

@@ -49,8 +49,16 @@ def with_position(
     ``group`` if given). ``order`` must start with the group columns when a
     group is given, so each group's rows are contiguous in the sort.
     """
+    return positions_of(tag_sorted(df, order), df.columns, group, name)
+
+
+def positions_of(
+    tagged: DataFrame, columns: Sequence[str], group: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """``columns`` of rows tagged by :func:`tag_sorted`, with their 1-based
+    place in the sort order (within ``group``, whose columns must lead it).
+    """
     group = list(group)
-    tagged = tag_sorted(df, order)
     per_part = tagged.groupBy(PID, *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min(IDX).alias("_first")
     )
@@ -67,4 +75,4 @@ def with_position(
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = join_small(tagged, offsets, cond, "inner")
     position = (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("long")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
+    return joined.select(*[F.col(f"`{c}`") for c in columns], position.alias(name))

@@ -22,7 +22,7 @@ from sessionlytics.operators import referrals, reports
 from sessionlytics.operators.sessions import session_facts
 from sessionlytics.plans.reports import FIRST_DAY, LAST_DAY, REPORT_DAY, read_table
 from sessionlytics.sources import reports as report_files
-from sessionlytics.sources.exports import write_line_files
+from sessionlytics.sources.exports import write_line_files, write_sorted_line_files
 from sessionlytics.sources.workdir import new_run_dir, path_exists, reliable_checkpoint
 
 log = logging.getLogger(__name__)
@@ -90,10 +90,10 @@ def sort_sessions_by_time(spark, tables_dir, out_root=None):
     counted = parsed.observe(
         left_out, F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n")
     )
-    ordered = line_ops.sort_by_start_time(counted)
+    tagged = line_ops.sorted_valid_lines(counted)
     log.info("left out %d invalid or empty lines", int(left_out.get["n"]))
-    write_line_files(ordered, root, "position")
-    return ordered
+    write_sorted_line_files(tagged, root, ["visitStartTime", "line"])
+    return line_ops.sort_by_start_time(counted, tagged)
 
 
 def systematic_sample(spark, tables_dir, n=100, out_root=None):

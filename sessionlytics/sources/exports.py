@@ -107,3 +107,19 @@ def write_line_files(
         .text(out_dir)
     )
     return out_dir
+
+
+def write_sorted_line_files(tagged: DataFrame, out_dir: str, order: list[str]) -> str:
+    """Write rows that are already range-partitioned and sorted (as tagged by
+    :func:`sessionlytics.operators.ordering.tag_sorted`) as one folder of
+    ordered part files per ``path``, without shuffling them again: the local
+    sort only restates the order the rows already have.
+    """
+    (
+        tagged.sortWithinPartitions("path", *order)
+        .select("path", "line")
+        .write.partitionBy("path")
+        .mode("errorifexists")
+        .text(out_dir)
+    )
+    return out_dir

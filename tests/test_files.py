@@ -204,3 +204,27 @@ def test_files_selected_by_name_before_reading(spark, out_dir):
     assert read_export_files(spark, picked).count() == 2
     empty = read_export_files(spark, [])
     assert empty.count() == 0 and empty.columns == ["path", "line_no", "line"]
+
+
+def test_sorted_files_written_in_order(spark, out_dir):
+    rng = __import__("random").Random(11)
+    starts = [MIDNIGHT + rng.randint(0, 5000) for _ in range(400)]
+    lines = [export_line(i, t) for i, t in enumerate(starts)]
+    rows = [("f/ga_sessions_20160804.json", i + 1, line) for i, line in enumerate(lines)]
+    rows += [("g/ga_sessions_20160804.json", 1, export_line(9, MIDNIGHT))]
+    df = spark.createDataFrame(rows, "path string, line_no long, line string").repartition(5)
+    parsed = line_ops.parse_lines(df)
+    tagged = line_ops.sorted_valid_lines(parsed)
+    out = os.path.join(out_dir, "sorted")
+    from sessionlytics.sources.exports import write_sorted_line_files
+
+    write_sorted_line_files(tagged, out, ["visitStartTime", "line"])
+    folder = [d for d in os.listdir(out) if d.startswith("path=f")][0]
+    parts = sorted(p for p in os.listdir(os.path.join(out, folder)) if p.startswith("part-"))
+    text = []
+    for p in parts:
+        with open(os.path.join(out, folder, p), encoding="utf-8") as f:
+            text += f.read().splitlines()
+    assert text == [line for _, line in sorted(zip(starts, lines))]
+    positions = line_ops.sort_by_start_time(parsed, tagged).where("path like 'f/%'").orderBy("position")
+    assert [r.line for r in positions.collect()] == text
