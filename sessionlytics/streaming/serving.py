@@ -144,8 +144,14 @@ class ServingTable:
         return f"{self.path}/compacted"
 
     def initialise(self, contents: DataFrame) -> None:
-        """Store the table's contents before the first batch."""
-        contents.select("begin", "num").write.mode("errorifexists").parquet(self._base)
+        """Store the table's contents before the first batch. A restarted job
+        finds them already stored (with their success marker) and keeps them.
+        """
+        from sessionlytics.sources.workdir import path_exists
+
+        if path_exists(self.spark, f"{self._base}/_SUCCESS"):
+            return
+        contents.select("begin", "num").write.mode("overwrite").parquet(self._base)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Record one micro-batch of ``(begin, num)`` rows (idempotent per id)."""

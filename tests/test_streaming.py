@@ -195,3 +195,12 @@ def test_serving_table_compaction_keeps_results(spark, out_dir):
     compacting.write_batch(df, 7)
     assert compacting._snapshot() == 6
     assert sorted(compacting.read().collect()) == sorted(plain.read().collect())
+
+
+def test_live_job_restarts_from_its_checkpoint(spark, sf_small, out_dir):
+    from sessionlytics.plans import live as live_jobs
+
+    first = live_jobs.live_visit_counts(spark, sf_small, out_root=out_dir)
+    before = sorted(first.collect())
+    again = live_jobs.live_visit_counts(spark, sf_small, out_root=out_dir)
+    assert sorted(again.collect()) == before
