@@ -63,13 +63,38 @@ def run_reports(spark: SparkSession, args) -> None:
         ).show(truncate=False)
 
 
-def _kafka(args, topic: str) -> dict:
-    return {"kafka.bootstrap.servers": args.brokers, "subscribe": topic}
+def _source(spark: SparkSession, args, topic: str):
+    """The topic as a stream: Kafka, or a folder of stored messages with
+    Kafka's columns (``--source-format parquet --source-path ...``).
+    """
+    if args.source_format == "kafka":
+        if not args.brokers:
+            raise SystemExit("--brokers is required for a Kafka source")
+        options = {"kafka.bootstrap.servers": args.brokers, "subscribe": topic}
+        return stream_ops.topic_stream(spark, topic, "kafka", options)
+    schema = spark.read.format(args.source_format).load(args.source_path).schema
+    stream = stream_ops.topic_stream(
+        spark,
+        topic,
+        args.source_format,
+        {"path": args.source_path, "maxFilesPerTrigger": str(args.files_per_batch)},
+        schema,
+    )
+    return stream_ops.with_instant_timestamp(stream)
+
+
+def _run(writer, args):
+    writer = writer.option("checkpointLocation", f"{args.state}/checkpoint")
+    if args.once:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    query.awaitTermination()
+    return query
 
 
 def run_live(spark: SparkSession, args) -> None:
     """Session topic → per-minute counts → count topic and serving table."""
-    messages = stream_ops.topic_stream(spark, args.topic, "kafka", _kafka(args, args.topic))
+    messages = _source(spark, args, args.topic)
     counted = messages.observe("skipped", stream_ops.count_invalid(messages).alias("n"))
     counts = stream_ops.visits_per_minute(stream_ops.parse_session_messages(counted))
     table = serving.ServingTable(spark, f"{args.state}/serving")
@@ -78,22 +103,20 @@ def run_live(spark: SparkSession, args) -> None:
         batch.persist()
         rows = batch.select(stream_ops.wallclock_minute(F.col("begin"), args.tz).alias("begin"), "num")
         table.write_batch(rows, batch_id)
-        (
-            stream_ops.encode_counts(batch)
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", args.brokers)
-            .option("topic", args.count_topic)
-            .save()
-        )
+        encoded = stream_ops.encode_counts(batch)
+        if args.brokers:
+            (
+                encoded.write.format("kafka")
+                .option("kafka.bootstrap.servers", args.brokers)
+                .option("topic", args.count_topic)
+                .save()
+            )
+        else:
+            # Without brokers the count topic is a folder, one part per batch.
+            encoded.write.mode("overwrite").parquet(f"{args.state}/{args.count_topic}/batch={batch_id}")
         batch.unpersist()
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{args.state}/checkpoint")
-        .start()
-    )
-    query.awaitTermination()
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), args)
 
 
 def run_publish(spark: SparkSession, args) -> None:
@@ -112,18 +135,13 @@ def run_publish(spark: SparkSession, args) -> None:
 
 def run_serve(spark: SparkSession, args) -> None:
     """Count topic → serving table, keeping the largest count per minute."""
-    messages = stream_ops.topic_stream(spark, args.count_topic, "kafka", _kafka(args, args.count_topic))
+    messages = _source(spark, args, args.count_topic)
     table = serving.ServingTable(spark, f"{args.state}/serving")
 
     def upsert(batch, batch_id):
         table.write_batch(serving.decode_counts(batch), batch_id)
 
-    query = (
-        messages.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{args.state}/checkpoint")
-        .start()
-    )
-    query.awaitTermination()
+    _run(messages.writeStream.foreachBatch(upsert), args)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -142,8 +160,15 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--tz", default=PACIFIC)
     r.set_defaults(run=run_reports)
 
+    def stream_options(sp):
+        sp.add_argument("--brokers", help="Kafka bootstrap servers")
+        sp.add_argument("--source-format", dest="source_format", default="kafka")
+        sp.add_argument("--source-path", dest="source_path", help="folder of stored messages")
+        sp.add_argument("--files-per-batch", dest="files_per_batch", type=int, default=1)
+        sp.add_argument("--once", action="store_true", help="process what is available, then stop")
+
     lv = sub.add_parser("live", help="live per-minute visit counts")
-    lv.add_argument("--brokers", required=True)
+    stream_options(lv)
     lv.add_argument("--topic", default=live.SESSION_TOPIC)
     lv.add_argument("--count-topic", dest="count_topic", default=live.COUNT_TOPIC)
     lv.add_argument("--state", required=True, help="shared folder for checkpoint and serving table")
@@ -159,7 +184,7 @@ def parser() -> argparse.ArgumentParser:
     pb.set_defaults(run=run_publish)
 
     sv = sub.add_parser("serve", help="apply the count topic to the serving table")
-    sv.add_argument("--brokers", required=True)
+    stream_options(sv)
     sv.add_argument("--count-topic", dest="count_topic", default=live.COUNT_TOPIC)
     sv.add_argument("--state", required=True)
     sv.set_defaults(run=run_serve)

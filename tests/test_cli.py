@@ -25,3 +25,35 @@ def test_reports_from_config(spark, out_dir):
     pattern = report_files.read_report_csv(spark, out, "hourly_visit_pattern", "20160804").collect()
     assert sorted((r.time, r.visits) for r in pattern) == [("00", 4), ("23", 3)]
     assert os.path.isfile(report_files.flow_path(out, "20160804"))
+
+
+def test_live_then_serve_from_stored_topics(spark, sf_small, out_dir):
+    from pyspark.sql import functions as F
+
+    from sessionlytics.streaming import serving
+
+    topic = os.path.join(out_dir, "topic1")
+    spark.read.parquet(os.path.join(sf_small, "session_messages.parquet")).write.parquet(topic)
+    live_state = os.path.join(out_dir, "live")
+    cli.main(
+        ["live", "--source-format", "parquet", "--source-path", topic, "--state", live_state, "--once"],
+        spark=spark,
+    )
+    served = serving.ServingTable(spark, f"{live_state}/serving").read()
+    assert served.count() > 0
+    # The published count topic feeds the serving command.
+    counts = spark.read.parquet(f"{live_state}/transformed2").select(
+        F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.col("value").cast("binary").alias("value"),
+    )
+    count_topic = os.path.join(out_dir, "transformed2")
+    counts.write.parquet(count_topic)
+    serve_state = os.path.join(out_dir, "serve")
+    cli.main(
+        ["serve", "--source-format", "parquet", "--source-path", count_topic, "--state", serve_state, "--once"],
+        spark=spark,
+    )
+    from_changelog = serving.ServingTable(spark, f"{serve_state}/serving").read()
+    expected = serving.latest_per_key(serving.decode_counts(counts, keep=()))
+    assert sorted(from_changelog.collect()) == sorted(expected.collect())
+    assert from_changelog.agg(F.sum("num")).first()[0] == served.agg(F.sum("num")).first()[0]
