@@ -223,6 +223,7 @@ def late_messages(
     )
     within = Window.partitionBy(PID).orderBy(IDX).rowsBetween(Window.unboundedPreceding, -1)
     running = tagged.select("*", F.max("_t").over(within).alias("_inpart"))
+    # One row per range partition: a proven bound, so it is broadcast.
     joined = running.join(F.broadcast(prefix), running[PID] == prefix["_ppid"])
     earlier_max = F.greatest(F.col("_prefix"), F.col("_inpart"))
     window_end = (F.floor(F.col("_t") / window_seconds) + 1) * window_seconds
