@@ -204,3 +204,16 @@ def test_live_job_restarts_from_its_checkpoint(spark, sf_small, out_dir):
     before = sorted(first.collect())
     again = live_jobs.live_visit_counts(spark, sf_small, out_root=out_dir)
     assert sorted(again.collect()) == before
+
+
+def test_skipped_messages_are_counted(spark, out_dir):
+    from sessionlytics.plans import live as live_jobs
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    stream = live_jobs.stored_topic_stream(spark, odd, "session_messages")
+    query = visits_per_minute_stream(stream, f"{out_dir}/ck", f"{out_dir}/changes")
+    messages = live_jobs.read_topic_table(spark, odd, "session_messages")
+    invalid = messages.agg(live.count_invalid(messages)).first()[0]
+    assert invalid > 0
+    assert live_jobs.observed_total(query, "skipped") == invalid
