@@ -150,7 +150,7 @@ def _refuse_existing(spark: SparkSession, paths: list[str]) -> None:
         raise FileExistsError(f"outputs already exist (pass overwrite=True): {existing}")
 
 
-def _summary(spark: SparkSession, rows: list[tuple[str, DataFrame, str | None]]) -> DataFrame:
+def _summary(rows: list[tuple[str, DataFrame, str | None]]) -> DataFrame:
     """``report, rows, total`` from the written reports read back."""
     parts = []
     for name, df, total_col in rows:
@@ -209,7 +209,6 @@ def daily_reports(
 
     links = report_files.read_flow_json(spark, root, stop).select(F.explode("links").alias("l"))
     return _summary(
-        spark,
         [
             ("visit_per_hour", report_files.read_report_csv(spark, root, "visit_per_hour", stop), "visits"),
             ("visitor_per_hour", report_files.read_report_csv(spark, root, "visitor_per_hour", stop), "visitors"),
@@ -265,7 +264,6 @@ def monthly_reports(
     for name, (df, _) in built.items():
         report_files.write_report_csv(df, root, name, stop, overwrite)
     return _summary(
-        spark,
         [
             (name, report_files.read_report_csv(spark, root, name, stop), total)
             for name, (_, total) in built.items()
