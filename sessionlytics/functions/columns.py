@@ -17,3 +17,30 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = [c.alias(name) for name, c in columns.items()]
     return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+# Outer white space removed from records: space, tab, LF, vertical tab, form feed, CR.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def trim_outer(text: Column) -> Column:
+    """The text without leading and trailing white space."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
+def strict_json_options(corrupt_column: str) -> dict[str, str]:
+    """``from_json`` options that accept standard JSON only (no single quotes,
+    no NaN or Infinity) and put unparsable records into ``corrupt_column``.
+    """
+    return {
+        "columnNameOfCorruptRecord": corrupt_column,
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+
+
+def is_json_object_text(trimmed: Column) -> Column:
+    """The trimmed text is delimited like one JSON object. The parser stops
+    after the first value, so text trailing an object would otherwise pass.
+    """
+    return trimmed.startswith("{") & trimmed.endswith("}")

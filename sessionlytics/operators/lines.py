@@ -18,7 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlytics.functions.columns import evaluate_once
+from sessionlytics.functions.columns import (
+    evaluate_once,
+    is_json_object_text,
+    strict_json_options,
+    trim_outer,
+)
 from sessionlytics.operators.ordering import positions_of, tag_sorted
 
 # Export file names carry their day: ga_sessions_yyyyMMdd.json.
@@ -39,15 +44,6 @@ _LOOSE_SCHEMA = (
 )
 
 
-# Outer white space removed from lines: space, tab, LF, vertical tab, form feed, CR.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-
-
-def trim_outer(line: Column) -> Column:
-    """The line without leading and trailing white space."""
-    return F.trim(line, F.lit(WHITE_SPACE))
-
-
 def file_day(path: Column) -> Column:
     """``yyyyMMdd`` from an export file name, or null for other names."""
     day = F.regexp_extract(path, FILE_DAY_PATTERN, 2)
@@ -97,13 +93,18 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     and the typed session columns (meaningful for valid rows only).
     """
     trimmed = trim_outer(F.col(line_col))
-    loose = F.from_json(trimmed, _LOOSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    loose = F.from_json(trimmed, _LOOSE_SCHEMA, strict_json_options(_CORRUPT))
     staged = evaluate_once(lines, _trimmed=trimmed, _loose=loose)
     start = F.col("_loose.visitStartTime")
     start_long = F.when(start.rlike(r"^-?[0-9]+$"), start.try_cast("bigint"))
     reason = (
         F.when(F.col("_trimmed") == "", F.lit(EMPTY))
-        .when(F.col("_loose").isNull() | F.col(f"_loose.{_CORRUPT}").isNotNull(), F.lit(MALFORMED))
+        .when(
+            F.col("_loose").isNull()
+            | F.col(f"_loose.{_CORRUPT}").isNotNull()
+            | ~is_json_object_text(F.col("_trimmed")),
+            F.lit(MALFORMED),
+        )
         .when(start_long.isNull(), F.lit(NO_START_TIME))
     )
     return staged.select(

@@ -28,7 +28,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlytics.functions.columns import evaluate_once
+from sessionlytics.functions.columns import (
+    evaluate_once,
+    is_json_object_text,
+    strict_json_options,
+    trim_outer,
+)
 from sessionlytics.schema import MINUTE_COUNTS
 
 _CORRUPT = "_corrupt_record"
@@ -37,10 +42,14 @@ BEGIN_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[
 
 
 def _count_payload() -> Column:
-    return F.from_json(
-        F.col("value").cast("string"),
-        f"begin string, num string, {_CORRUPT} string",
-        {"columnNameOfCorruptRecord": _CORRUPT},
+    """The parsed count message, or null unless it is UTF-8 text delimited
+    like one JSON object.
+    """
+    text = F.col("value").cast("string")
+    framed = F.is_valid_utf8(text) & is_json_object_text(trim_outer(text))
+    return F.when(
+        framed,
+        F.from_json(text, f"begin string, num string, {_CORRUPT} string", strict_json_options(_CORRUPT)),
     )
 
 

@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import fields
-from sessionlytics.functions.columns import evaluate_once
+from sessionlytics.functions.columns import (
+    evaluate_once,
+    is_json_object_text,
+    strict_json_options,
+    trim_outer,
+)
 from sessionlytics.functions.timekeys import PACIFIC, local_digits, local_seconds
 from sessionlytics.operators.ordering import IDX, PID, tag_sorted
 
@@ -70,9 +75,12 @@ def with_instant_timestamp(messages: DataFrame) -> DataFrame:
 
 
 def _payload(messages: DataFrame) -> Column:
-    return F.from_json(
-        F.col("value").cast("string"), _PAYLOAD, {"columnNameOfCorruptRecord": _CORRUPT}
-    )
+    """The parsed payload, or null unless the bytes are UTF-8 text delimited
+    like one JSON object.
+    """
+    text = F.col("value").cast("string")
+    framed = F.is_valid_utf8(text) & is_json_object_text(trim_outer(text))
+    return F.when(framed, F.from_json(text, _PAYLOAD, strict_json_options(_CORRUPT)))
 
 
 def event_time(payload: Column) -> Column:

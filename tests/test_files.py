@@ -76,11 +76,25 @@ def test_validation_reasons(spark):
         ("f/ga_sessions_20160804.json", 5, '{"fullVisitorId": "1"}'),
         ("f/ga_sessions_20160804.json", 6, '{"visitStartTime": 1.5}'),
         ("f/ga_sessions_20160804.json", 7, "[1, 2]"),
+        ("f/ga_sessions_20160804.json", 8, "{'visitStartTime': 1470294000}"),
+        ("f/ga_sessions_20160804.json", 9, '{"visitStartTime": 1470294000, "x": NaN}'),
+        ("f/ga_sessions_20160804.json", 10, '{"visitStartTime": 1470294000} trailing'),
     ]
     df = spark.createDataFrame(rows, "path string, line_no long, line string")
     parsed = line_ops.parse_lines(df)
     reasons = {r.line_no: r.reason for r in parsed.select("line_no", "reason").collect()}
-    assert reasons == {1: None, 2: None, 3: "empty", 4: "malformed", 5: "no_start_time", 6: "no_start_time", 7: "malformed"}
+    assert reasons == {
+        1: None,
+        2: None,
+        3: "empty",
+        4: "malformed",
+        5: "no_start_time",
+        6: "no_start_time",
+        7: "malformed",
+        8: "malformed",
+        9: "malformed",
+        10: "malformed",
+    }
     valid = {r.line_no: r for r in line_ops.valid_sessions(parsed).collect()}
     assert valid[1].visitStartTime == valid[2].visitStartTime == MIDNIGHT
     assert valid[2].fullVisitorId == "0000000000000000002"

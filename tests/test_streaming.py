@@ -74,12 +74,15 @@ def test_bad_messages_are_skipped(spark):
         (None, b'{"fullVisitorId": "x"}', "topic1", 0, 2, None, 0),
         (None, json.dumps({"visitStartTime": str(T0 + 5)}).encode(), "topic1", 0, 3, None, 0),
         (None, json.dumps({"visitStartTime": T0 + 6, "fullVisitorId": None}).encode(), "topic1", 0, 4, None, 0),
+        (None, b'{"visitStartTime": 1470294007} trailing', "topic1", 0, 5, None, 0),
+        (None, b'{"visitStartTime": 1470294008, "fullVisitorId": "\xff\xfe"}', "topic1", 0, 6, None, 0),
+        (None, b"{'visitStartTime': 1470294009}", "topic1", 0, 7, None, 0),
     ]
     df = spark.createDataFrame(rows, TOPIC_MESSAGES)
     parsed = live.parse_session_messages(df).orderBy("offset").collect()
     assert [r.offset for r in parsed] == [0, 3, 4]
     assert parsed[2].visitorId is None
-    assert df.agg(live.count_invalid(df)).first()[0] == 2
+    assert df.agg(live.count_invalid(df)).first()[0] == 5
 
 
 def test_encode_counts(spark):
