@@ -52,3 +52,16 @@ def test_keys_match_zoneinfo(spark, tz):
     got = {r.t: r.k for r in df.select("t", timekeys.second_key("t", tz).alias("k")).collect()}
     want = {e: dt.datetime.fromtimestamp(e, zone).strftime("%Y%m%d%H%M%S") for e in epochs}
     assert got == want
+
+
+@pytest.mark.parametrize("tz", ["Pacific/Kiritimati", "Pacific/Pago_Pago", "America/Los_Angeles"])
+def test_day_filter_matches_zoneinfo(spark, tz):
+    zone = ZoneInfo(tz)
+    day = "20241103"
+    start = int(dt.datetime(2024, 11, 3, tzinfo=dt.timezone.utc).timestamp())
+    epochs = list(range(start - 2 * 86400, start + 3 * 86400, 1800))
+    epochs += [e + d for e in epochs for d in (-1, 1)]
+    df = spark.createDataFrame([(e,) for e in epochs], "t long")
+    got = sorted(r.t for r in df.where(timekeys.on_local_days("t", [day], tz)).collect())
+    want = sorted(e for e in epochs if dt.datetime.fromtimestamp(e, zone).strftime("%Y%m%d") == day)
+    assert got == want
