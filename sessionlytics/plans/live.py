@@ -177,12 +177,21 @@ def topic_sink(spark, tables_dir, out_root=None, sink_format="parquet", sink_opt
     encoded = live.encode_counts(counts).withColumn("topic", F.lit(COUNT_TOPIC))
     topic_dir = f"{root}/{COUNT_TOPIC}"
     if sink_format == "kafka":
-        writer = encoded.writeStream.outputMode("update").format("kafka").options(**(sink_options or {}))
+        options = dict(sink_options or {})
+        writer = encoded.writeStream.outputMode("update").format("kafka").options(**options)
         run_until_caught_up(writer, f"{root}/checkpoint")
-        return encoded
-    writer = encoded.writeStream.outputMode("update").foreachBatch(count_changelog_writer(topic_dir))
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    published = spark.read.parquet(topic_dir)
+        published = (
+            spark.read.format("kafka")
+            .option("kafka.bootstrap.servers", options["kafka.bootstrap.servers"])
+            .option("subscribe", COUNT_TOPIC)
+            .option("startingOffsets", "earliest")
+            .load()
+            .select(F.struct("timestamp", "partition", "offset").alias("batch"), F.col("value").cast("string").alias("value"))
+        )
+    else:
+        writer = encoded.writeStream.outputMode("update").foreachBatch(count_changelog_writer(topic_dir))
+        run_until_caught_up(writer, f"{root}/checkpoint")
+        published = spark.read.parquet(topic_dir)
     decoded = published.select(
         "batch",
         F.from_json(
@@ -191,6 +200,7 @@ def topic_sink(spark, tables_dir, out_root=None, sink_format="parquet", sink_opt
             {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"},
         ).alias("m"),
     )
+    # Each window's last published message: the latest batch (or offset).
     return decoded.groupBy(F.col("m.begin").alias("begin")).agg(
         F.max_by(F.col("m.num"), F.col("batch")).alias("num")
     )
