@@ -7,10 +7,11 @@ string. Unknown fields are ignored and missing fields are null.
 
 Each line is parsed once with ``from_json`` against a schema whose leaves
 are all strings, plus a corrupt-record column. String leaves accept any JSON
-token, so only broken JSON or a non-object sets the corrupt column; the
-leaves are then cast to their declared types with ``try_cast``. This keeps a
-quoted number, or a stray type elsewhere in the line, from rejecting a line
-that is a valid session.
+token, so a quoted number or a stray scalar type never rejects a line; the
+leaves are then cast to their declared types with ``try_cast``. A known
+field of the wrong shape (a text where an object belongs) also sets the
+corrupt column; for those rare lines a parse of the start time alone decides
+whether the JSON itself is broken, and the misshapen field reads as null.
 """
 
 from __future__ import annotations
@@ -95,14 +96,22 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trimmed = trim_outer(F.col(line_col))
     loose = F.from_json(trimmed, _LOOSE_SCHEMA, strict_json_options(_CORRUPT))
     staged = evaluate_once(lines, _trimmed=trimmed, _loose=loose)
-    start = F.col("_loose.visitStartTime")
+    # The typed parse also flags a known field of the wrong shape (a text
+    # where an object belongs). Only for flagged lines, a parse of the start
+    # time alone tells broken JSON from such a line, which is still valid.
+    flagged = F.col(f"_loose.{_CORRUPT}").isNotNull()
+    syntax = F.from_json(
+        F.col("_trimmed"), f"visitStartTime string, {_CORRUPT} string", strict_json_options(_CORRUPT)
+    )
+    broken = F.when(flagged, syntax.getField(_CORRUPT).isNotNull()).otherwise(F.lit(False))
+    start = F.when(flagged, syntax.getField("visitStartTime")).otherwise(
+        F.col("_loose.visitStartTime")
+    )
     start_long = F.when(start.rlike(r"^-?[0-9]+$"), start.try_cast("bigint"))
     reason = (
         F.when(F.col("_trimmed") == "", F.lit(EMPTY))
         .when(
-            F.col("_loose").isNull()
-            | F.col(f"_loose.{_CORRUPT}").isNotNull()
-            | ~is_json_object_text(F.col("_trimmed")),
+            F.col("_loose").isNull() | broken | ~is_json_object_text(F.col("_trimmed")),
             F.lit(MALFORMED),
         )
         .when(start_long.isNull(), F.lit(NO_START_TIME))

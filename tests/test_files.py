@@ -79,6 +79,8 @@ def test_validation_reasons(spark):
         ("f/ga_sessions_20160804.json", 8, "{'visitStartTime': 1470294000}"),
         ("f/ga_sessions_20160804.json", 9, '{"visitStartTime": 1470294000, "x": NaN}'),
         ("f/ga_sessions_20160804.json", 10, '{"visitStartTime": 1470294000} trailing'),
+        ("f/ga_sessions_20160804.json", 11, '{"device": "x", "visitStartTime": 1470294000, "geoNetwork": {"country": "Peru"}}'),
+        ("f/ga_sessions_20160804.json", 12, '{"device": "x", "visitStartTime": 1470294000, "hits": [{"time": 0'),
     ]
     df = spark.createDataFrame(rows, "path string, line_no long, line string")
     parsed = line_ops.parse_lines(df)
@@ -94,10 +96,14 @@ def test_validation_reasons(spark):
         8: "malformed",
         9: "malformed",
         10: "malformed",
+        11: None,
+        12: "malformed",
     }
     valid = {r.line_no: r for r in line_ops.valid_sessions(parsed).collect()}
     assert valid[1].visitStartTime == valid[2].visitStartTime == MIDNIGHT
     assert valid[2].fullVisitorId == "0000000000000000002"
+    assert valid[11].device is None and valid[11].geoNetwork.country == "Peru"
+    assert valid[11].visitStartTime == MIDNIGHT
 
 
 def test_file_names_select_days(spark):
