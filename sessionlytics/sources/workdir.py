@@ -47,6 +47,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """Sub-folders of ``path`` as (name, has a _SUCCESS marker); empty if none."""
     jvm = spark.sparkContext._jvm

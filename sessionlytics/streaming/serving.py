@@ -139,6 +139,9 @@ class ServingTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.compact_every = compact_every
+        # Folders this object wrote; only these may be removed after compaction.
+        self._written_batches: set[int] = set()
+        self._written_snapshots: set[int] = set()
 
     @property
     def _base(self) -> str:
@@ -169,6 +172,7 @@ class ServingTable:
             .write.mode("overwrite")
             .parquet(f"{self._changes}/batch={batch_id}")
         )
+        self._written_batches.add(batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -210,10 +214,24 @@ class ServingTable:
         return latest_per_key(merged)
 
     def compact(self, upto: int) -> None:
-        """Fold the changes up to batch ``upto`` into one snapshot."""
+        """Fold the changes up to batch ``upto`` into one snapshot, then remove
+        the change folders and older snapshots that this object wrote and the
+        snapshot now covers (folders of earlier runs are left in place and
+        skipped by reads).
+        """
+        from sessionlytics.sources.workdir import delete_path
+
         folded = self._folded_changes(upto)
-        if folded is not None:
-            folded.write.mode("overwrite").parquet(f"{self._compacted}/upto={upto}")
+        if folded is None:
+            return
+        folded.write.mode("overwrite").parquet(f"{self._compacted}/upto={upto}")
+        for batch_id in sorted(b for b in self._written_batches if b <= upto):
+            delete_path(self.spark, f"{self._changes}/batch={batch_id}")
+            self._written_batches.discard(batch_id)
+        for old in sorted(u for u in self._written_snapshots if u < upto):
+            delete_path(self.spark, f"{self._compacted}/upto={old}")
+            self._written_snapshots.discard(old)
+        self._written_snapshots.add(upto)
 
     def read(self) -> DataFrame:
         from sessionlytics.sources.workdir import path_exists

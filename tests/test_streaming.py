@@ -220,3 +220,18 @@ def test_skipped_messages_are_counted(spark, out_dir):
     invalid = messages.agg(live.count_invalid(messages)).first()[0]
     assert invalid > 0
     assert live_jobs.observed_total(query, "skipped") == invalid
+
+
+def test_compaction_removes_only_its_own_folders(spark, out_dir):
+    path = os.path.join(out_dir, "serving")
+    earlier = serving.ServingTable(spark, path, compact_every=None)
+    earlier.initialise(spark.createDataFrame([("a", 1)], "begin string, num long"))
+    earlier.write_batch(spark.createDataFrame([("b", 2)], "begin string, num long"), 0)
+    table = serving.ServingTable(spark, path, compact_every=2)
+    for batch_id in range(1, 6):
+        table.write_batch(spark.createDataFrame([("c", batch_id)], "begin string, num long"), batch_id)
+    changes = sorted(os.listdir(os.path.join(path, "changes")))
+    # Batch 0 came from another run and stays; 1-4 are folded into upto=4.
+    assert [c for c in changes if c.startswith("batch=")] == ["batch=0", "batch=5"]
+    assert [c for c in os.listdir(os.path.join(path, "compacted")) if c.startswith("upto=")] == ["upto=4"]
+    assert sorted(table.read().collect()) == [("a", 1), ("b", 2), ("c", 5)]
