@@ -145,30 +145,24 @@ def approx_visitors_per_minute(
     )
 
 
-def _utc_wallclock(instant: Column) -> Column:
-    """Zone-less wall clock in UTC of an instant, independent of the session zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def iso_instant(instant: Column, tz: str = "UTC") -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSS`` in ``tz`` followed by ``Z`` (UTC) or the
     zone's offset (``-07:00``), built without the session time zone.
     """
-    utc = _utc_wallclock(instant)
-    local = utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
-    millis = F.lpad((F.unix_millis(instant) % 1000).cast("string"), 3, "0")
-    text = F.concat(F.translate(F.date_trunc("second", local).cast("string"), " ", "T"), F.lit("."), millis)
+    secs = F.unix_seconds(instant)
+    local = secs if tz == "UTC" else local_seconds(secs, tz)
+    millis = F.lpad(F.pmod(F.unix_millis(instant), F.lit(1000)).cast("string"), 3, "0")
+    text = F.concat(F.translate(wallclock_text(local), " ", "T"), F.lit("."), millis)
     if tz == "UTC":
         return F.concat(text, F.lit("Z"))
-    minutes = F.timestamp_diff("MINUTE", utc, local)
+    minutes = ((local - secs) / 60).cast("long")
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     mag = F.abs(minutes)
     offset = F.concat(
         sign,
-        F.lpad((mag / 60).cast("int").cast("string"), 2, "0"),
+        F.lpad((mag / 60).cast("long").cast("string"), 2, "0"),
         F.lit(":"),
-        F.lpad((mag % 60).cast("string"), 2, "0"),
+        F.lpad(F.pmod(mag, F.lit(60)).cast("string"), 2, "0"),
     )
     return F.concat(text, offset)
 
