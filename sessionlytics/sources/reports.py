@@ -66,11 +66,22 @@ def write_report_csv(
 
 
 def read_report_csv(
-    spark: SparkSession, root: str, name: str, stop_date: str, schema: str | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    stop_date: str,
+    schema: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read every part file of a saved report with its declared schema."""
+    """Read every part file of a saved report with its declared schema.
+
+    ``multiline`` lets quoted values span lines; it reads each file in one
+    task, so for large reports known to hold no line breaks in values it can
+    be turned off to split files across tasks.
+    """
     ddl = schema or REPORT_SCHEMAS[name]
-    raw = spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(report_dir(root, name, stop_date))
+    options = {**CSV_READ_OPTIONS, "multiLine": "true" if multiline else "false"}
+    raw = spark.read.schema(ddl).options(**options).csv(report_dir(root, name, stop_date))
     return raw.select(
         *[
             F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
