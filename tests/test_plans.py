@@ -70,3 +70,21 @@ def test_per_day_top_k_is_limited_before_the_shuffle(sessions):
 def test_distinct_visitors_combine_map_side(sessions):
     text = formatted(reports.count_visitors(sessions, "hour"))
     assert text.count("HashAggregate") >= 4
+
+
+def test_export_reader_does_not_shuffle_lines(spark, out_dir):
+    from sessionlytics.sources.exports import read_export_files
+
+    with open(f"{out_dir}/ga_sessions_20160804.json", "w", encoding="utf-8") as f:
+        f.write("\n".join(f'{{"visitStartTime": {i}}}' for i in range(100)) + "\n")
+    text = formatted(read_export_files(spark, out_dir))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_sorted_files_are_written_without_a_shuffle(spark, sf_mid):
+    from sessionlytics.operators import lines as line_ops
+    from sessionlytics.plans import exports
+
+    tagged = line_ops.sorted_valid_lines(line_ops.parse_lines(exports.session_lines(spark, sf_mid)))
+    write_plan = formatted(tagged.sortWithinPartitions("path", "visitStartTime", "line").select("path", "line"))
+    assert "Exchange" not in write_plan
