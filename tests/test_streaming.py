@@ -235,3 +235,13 @@ def test_compaction_removes_only_its_own_folders(spark, out_dir):
     assert [c for c in changes if c.startswith("batch=")] == ["batch=0", "batch=5"]
     assert [c for c in os.listdir(os.path.join(path, "compacted")) if c.startswith("upto=")] == ["upto=4"]
     assert sorted(table.read().collect()) == [("a", 1), ("b", 2), ("c", 5)]
+
+
+def test_topic_source_rerun_delivers_nothing_twice(spark, sf_small, out_dir):
+    from sessionlytics.plans import live as live_jobs
+
+    first = live_jobs.topic_source(spark, sf_small, out_root=out_dir).count()
+    again = live_jobs.topic_source(spark, sf_small, out_root=out_dir)
+    total = live_jobs.read_topic_table(spark, sf_small, "session_messages").count()
+    assert first == again.count() == total
+    assert again.select("partition", "offset").distinct().count() == total
