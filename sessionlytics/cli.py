@@ -124,6 +124,12 @@ def run_publish(spark: SparkSession, args) -> None:
     paths = export_files_in_range(spark, args.folder, args.start_date, args.stop_date)
     lines = read_export_files(spark, paths)
     messages = line_ops.session_messages(line_ops.parse_lines(lines))
+    if args.sink_path:
+        # A stored topic folder: the messages with their visit-time stamps.
+        messages.withColumn("topic", F.lit(args.topic)).write.mode("errorifexists").parquet(args.sink_path)
+        return
+    if not args.brokers:
+        raise SystemExit("--brokers or --sink-path is required")
     (
         messages.select(F.col("value"))
         .write.format("kafka")
@@ -179,7 +185,8 @@ def parser() -> argparse.ArgumentParser:
     pb.add_argument("--folder", required=True)
     pb.add_argument("--start-date", dest="start_date", required=True)
     pb.add_argument("--stop-date", dest="stop_date", required=True)
-    pb.add_argument("--brokers", required=True)
+    pb.add_argument("--brokers")
+    pb.add_argument("--sink-path", dest="sink_path", help="write a stored topic folder instead")
     pb.add_argument("--topic", default=live.SESSION_TOPIC)
     pb.set_defaults(run=run_publish)
 

@@ -57,3 +57,18 @@ def test_live_then_serve_from_stored_topics(spark, sf_small, out_dir):
     expected = serving.latest_per_key(serving.decode_counts(counts, keep=()))
     assert sorted(from_changelog.collect()) == sorted(expected.collect())
     assert from_changelog.agg(F.sum("num")).first()[0] == served.agg(F.sum("num")).first()[0]
+
+
+def test_publish_to_a_stored_topic(spark, out_dir):
+    src = os.path.join(out_dir, "exports")
+    os.makedirs(src)
+    write_file(src, "ga_sessions_20160804.json", [export_line(i, MIDNIGHT + i) for i in range(3)] + ["{broken"])
+    write_file(src, "ga_sessions_20160901.json", [export_line(9, MIDNIGHT)])
+    topic = os.path.join(out_dir, "topic1")
+    cli.main(
+        ["publish", "--folder", src, "--start-date", "20160801", "--stop-date", "20160831", "--sink-path", topic],
+        spark=spark,
+    )
+    rows = spark.read.parquet(topic).collect()
+    assert len(rows) == 3
+    assert {bytes(r.value).decode("utf-8") for r in rows} == {export_line(i, MIDNIGHT + i) for i in range(3)}
