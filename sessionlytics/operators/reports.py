@@ -30,8 +30,8 @@ from sessionlytics.operators.sessions import session_facts
 
 FACT_COLUMNS = ("visitorId", "visitStartTime", "local_s")
 
-# Output column name of each dimension.
-DIMENSIONS = {"os": "os", "browser": "browser", "country": "country"}
+# Output column name of each dimension (by its column in the session facts).
+DIMENSIONS = {"os": "os", "browser": "browser", "country": "country", "source_label": "source"}
 
 
 def as_facts(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:

@@ -19,7 +19,8 @@ def session_facts(sessions: DataFrame, tz: str = PACIFIC, with_pages: bool = Fal
 
     Columns: visitId, visitorId, visitStartTime, local_s (local wall-clock
     seconds, which reports bucket on), minute, hour, day, hour_of_day,
-    browser, os, country, target, source, hit_count, last_hit_ms, and with
+    browser, os, country, target, source, source_label (the label of every
+    session, hits or not), hit_count, last_hit_ms, and with
     ``with_pages`` the page path of every hit (``pages``). ``target`` and
     ``source`` are null for sessions without hits. Unused columns are pruned
     by Catalyst, so the text keys cost nothing in reports that group on
@@ -44,6 +45,7 @@ def session_facts(sessions: DataFrame, tz: str = PACIFIC, with_pages: bool = Fal
         F.col("geoNetwork.country").alias("country"),
         F.when(has_hits, fields.landing_page()).alias("target"),
         F.when(has_hits, fields.source_label()).alias("source"),
+        fields.source_label().alias("source_label"),
         fields.hit_count().alias("hit_count"),
         fields.last_hit_ms().alias("last_hit_ms"),
         *pages,

@@ -111,6 +111,11 @@ def browser_per_hour(spark, tables_dir):
     return reports.count_sessions(web_sessions(spark, tables_dir), "hour", "browser")
 
 
+def sessions_per_source_per_hour(spark, tables_dir):
+    """Sessions per local hour and referral source label (every session)."""
+    return reports.count_sessions(web_sessions(spark, tables_dir), "hour", "source_label")
+
+
 def country_per_day(spark, tables_dir):
     return reports.count_sessions(web_sessions(spark, tables_dir), "day", "country")
 

@@ -33,7 +33,14 @@ def test_breakdowns_sum_to_sessions(spark, tables):
     assert total(jobs.hourly_visit_pattern(spark, tables), "visits") == n
     assert total(jobs.visits_per_hour_range(spark, tables), "visits") == n
     assert total(jobs.visits_per_minute(spark, tables), "visits") == n
-    for name in ("os_per_day", "browser_per_day", "country_per_day", "os_per_hour", "browser_per_hour"):
+    for name in (
+        "os_per_day",
+        "browser_per_day",
+        "country_per_day",
+        "os_per_hour",
+        "browser_per_hour",
+        "sessions_per_source_per_hour",
+    ):
         assert total(getattr(jobs, name)(spark, tables), "count") == n, name
 
 
