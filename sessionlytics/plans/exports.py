@@ -197,7 +197,12 @@ def daily_reports(
     day = line_ops.valid_sessions(parsed, keep=()).where(
         on_local_days("visitStartTime", [stop], tz)
     )
-    facts = reliable_checkpoint(session_facts(day, tz))
+    # Only what the three reports read; text keys are made after aggregation.
+    facts = reliable_checkpoint(
+        session_facts(day, tz).select(
+            "visitStartTime", "local_s", "visitorId", "target", "source", "hit_count"
+        )
+    )
 
     report_files.write_report_csv(
         reports.count_sessions(facts, "hour", tz=tz), root, "visit_per_hour", stop, overwrite
@@ -251,7 +256,13 @@ def monthly_reports(
     src = lines if lines is not None else session_lines(spark, tables_dir)
     parsed = line_ops.parse_lines(line_ops.select_files(src, start, stop))
     sessions = line_ops.valid_sessions(parsed, keep=())
-    facts = reliable_checkpoint(session_facts(sessions, tz, with_pages=True))
+    # Only what the six reports read; text keys are made after aggregation.
+    facts = reliable_checkpoint(
+        session_facts(sessions, tz, with_pages=True).select(
+            "visitStartTime", "local_s", "visitorId", "os", "browser", "country",
+            "last_hit_ms", "pages",
+        )
+    )
 
     built = {
         "hourly_visit_pattern": (reports.hourly_visit_pattern(facts, tz), "visits"),
