@@ -18,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shuffle, and a few passes are enough even for long chains.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = stored(edges, "components")  # read several times below
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
