@@ -77,7 +77,7 @@ def _source(spark: SparkSession, args, topic: str):
         spark,
         topic,
         args.source_format,
-        {"path": args.source_path, "maxFilesPerTrigger": str(args.files_per_batch)},
+        {"path": args.source_path} | ({"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}),
         schema,
     )
     return stream_ops.with_instant_timestamp(stream)
@@ -170,7 +170,7 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--brokers", help="Kafka bootstrap servers")
         sp.add_argument("--source-format", dest="source_format", default="kafka")
         sp.add_argument("--source-path", dest="source_path", help="folder of stored messages")
-        sp.add_argument("--files-per-batch", dest="files_per_batch", type=int, default=1)
+        sp.add_argument("--files-per-batch", dest="files_per_batch", type=int, default=0)
         sp.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     lv = sub.add_parser("live", help="live per-minute visit counts")

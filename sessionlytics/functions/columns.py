@@ -40,7 +40,9 @@ def strict_json_options(corrupt_column: str) -> dict[str, str]:
 
 
 def is_json_object_text(trimmed: Column) -> Column:
-    """The trimmed text is delimited like one JSON object. The parser stops
-    after the first value, so text trailing an object would otherwise pass.
+    """The trimmed text is exactly one JSON object. The parser stops after the
+    first value, so text trailing an object would otherwise pass; read as the
+    inside of an array, it must have one item.
     """
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    items = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]")))
+    return trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(items == 1, F.lit(False))

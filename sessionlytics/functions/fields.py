@@ -15,7 +15,9 @@ NULL_SOURCE_LABEL = "None"
 
 def hit_count() -> Column:
     """Number of hits; 0 for a null or empty array."""
-    return F.coalesce(F.size(F.col("hits")), F.lit(0)).cast("int")
+    # The size of the page paths, so that a scan reads no other field of the hits.
+    paths = F.col("hits.page.pagePath")
+    return F.when(paths.isNull(), 0).otherwise(F.size(paths)).cast("int")
 
 
 def last_hit_ms() -> Column:
@@ -29,7 +31,7 @@ def last_hit_ms() -> Column:
 
 def landing_page() -> Column:
     """``pagePath`` of the first hit; null when hits is null or empty."""
-    return F.try_element_at(F.col("hits"), F.lit(1)).getField("page").getField("pagePath")
+    return F.try_element_at(F.col("hits.page.pagePath"), F.lit(1))
 
 
 def source_label() -> Column:
@@ -64,7 +66,8 @@ def approx_distinct_visitors(visitor: Column | str = "visitorId", lg_k: int = 14
     error, and switches to a fixed-size HLL (relative error about
     1.04 / sqrt(2^lg_k), 0.8% at the default) for large ones. Sketches merge
     map-side, so a group's state never grows with its number of sessions.
+    Sketches skip the empty text, so each id gets a letter before it.
     """
     v = F.col(visitor) if isinstance(visitor, str) else visitor
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), v.cast("string")), lg_k))
     return (estimate + F.max(v.isNull()).cast("long")).cast("long")

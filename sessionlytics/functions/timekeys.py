@@ -37,6 +37,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Epoch seconds of the years 1 to 9999 but for a day at either end, which zones may shift.
+FIRST_SECOND, LAST_SECOND = -62135510400, 253402214399
+
+
+def instant(epoch_seconds: Column | str) -> Column:
+    """Timestamp of epoch seconds; null outside the years 1 to 9999, where the
+    conversion would fail or give a wrong key (times in milliseconds, say).
+    """
+    seconds = _col(epoch_seconds)
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
 def local_seconds(epoch_seconds: Column | str, tz: str = PACIFIC) -> Column:
     """Wall-clock time in ``tz`` as seconds since 1970-01-01 00:00 (a long).
 
@@ -46,7 +58,7 @@ def local_seconds(epoch_seconds: Column | str, tz: str = PACIFIC) -> Column:
     every grain below is integer arithmetic on it. Both real hours of the
     autumn repeat map to the same numbers; no number falls in a spring gap.
     """
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_col(epoch_seconds)), tz))
+    return F.unix_seconds(F.from_utc_timestamp(instant(epoch_seconds), tz))
 
 
 def bucket(local_secs: Column, grain: str) -> Column:

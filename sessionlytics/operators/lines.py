@@ -25,6 +25,7 @@ from sessionlytics.functions.columns import (
     strict_json_options,
     trim_outer,
 )
+from sessionlytics.functions.timekeys import instant
 from sessionlytics.operators.ordering import positions_of, tag_sorted
 
 # Export file names carry their day: ga_sessions_yyyyMMdd.json.
@@ -184,11 +185,11 @@ def session_messages(parsed: DataFrame) -> DataFrame:
     """Topic messages for the valid lines: ``path, line_no, value, timestamp``.
 
     ``value`` is the original line's UTF-8 bytes (not trimmed, not
-    re-encoded); ``timestamp`` is the visit start instant.
+    re-encoded); ``timestamp`` is the visit start instant, null when out of range.
     """
     return parsed.where(F.col("reason").isNull()).select(
         "path",
         "line_no",
         F.encode(F.col("line"), "UTF-8").alias("value"),
-        F.timestamp_seconds(F.col("visitStartTime")).alias("timestamp"),
+        instant("visitStartTime").alias("timestamp"),
     )

@@ -70,8 +70,7 @@ def positions_of(
         "_first",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
     )
-    # One row per (partition, group) pair: at most partitions + groups rows,
-    # broadcast after its size is checked.
+    # One row per (partition, group) pair: at most partitions + groups rows.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = join_small(tagged, offsets, cond, "inner")
     position = (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("long")

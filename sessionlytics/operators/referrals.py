@@ -22,13 +22,13 @@ from sessionlytics.sources.workdir import join_small, reliable_checkpoint
 
 OTHER_SOURCE = "other source"
 OTHER_TARGET = "other target"
-# Largest k accepted for a broadcast top-k list.
-MAX_TOP_K = 10_000
+# Top lists of at most this many names are broadcast; Spark decides about longer ones.
+BROADCAST_K = 10_000
 
 
 def _check_k(k: int) -> None:
-    if not 0 < k <= MAX_TOP_K:
-        raise ValueError(f"k must lie in 1..{MAX_TOP_K}, got {k}")
+    if k <= 0:
+        raise ValueError(f"k must be positive, got {k}")
 
 
 def referral_pairs(sessions: DataFrame, day: str | None = None, tz: str = PACIFIC) -> DataFrame:
@@ -97,8 +97,7 @@ def _relabel(
     """Rename names outside their top list; ``keys`` are extra join keys (the day).
 
     ``broadcast`` is set when the top lists hold at most k rows; per-day lists
-    hold k rows per day, so they are broadcast only after their size is
-    checked (:func:`join_small`).
+    hold k rows per day, so Spark decides by their size (:func:`join_small`).
     """
 
     def side(top: DataFrame, name: str, tag: str) -> DataFrame:
@@ -132,7 +131,7 @@ def referral_relabel(
     target, count``. Pairs are not merged.
     """
     pairs = _shared_pairs(sessions, day, tz)
-    return _relabel(pairs, _top(pairs, "source", k), _top(pairs, "target", k), [], True)
+    return _relabel(pairs, _top(pairs, "source", k), _top(pairs, "target", k), [], k <= BROADCAST_K)
 
 
 def referral_links(sessions: DataFrame, day: str, k: int = 5, tz: str = PACIFIC) -> DataFrame:
@@ -202,7 +201,7 @@ def referral_flow_document(
     pairs = _shared_pairs(sessions, day, tz)
     top_s, top_t = _top(pairs, "source", k), _top(pairs, "target", k)
     links = (
-        _relabel(pairs, top_s, top_t, [], True)
+        _relabel(pairs, top_s, top_t, [], k <= BROADCAST_K)
         .groupBy("source", "target")
         .agg(F.sum("count").cast("long").alias("value"))
     )

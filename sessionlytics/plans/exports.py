@@ -52,7 +52,9 @@ def load_date_range(
     a single time; rejected lines are written to ``quarantine_path`` with
     their reason while their number is observed in the same pass.
     """
-    parsed = reliable_checkpoint(line_ops.parse_lines(line_ops.select_files(lines, start, stop)))
+    parsed = line_ops.parse_lines(line_ops.select_files(lines, start, stop)).drop("trimmed")
+    # Of valid lines only the typed columns are stored, of rejected ones the text.
+    parsed = reliable_checkpoint(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     seen = Observation("rejected_lines")
     rejected = line_ops.rejected_lines(parsed).observe(seen, F.count(F.lit(1)).alias("n"))
     rejected.write.mode("errorifexists").parquet(quarantine_path)
@@ -90,6 +92,8 @@ def sort_sessions_by_time(spark, tables_dir, out_root=None):
     counted = parsed.observe(
         left_out, F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n")
     )
+    # Stored before the sort, which reads its input twice.
+    counted = reliable_checkpoint(counted.select("path", "visitStartTime", "trimmed", "reason"))
     tagged = line_ops.sorted_valid_lines(counted)
     log.info("left out %d invalid or empty lines", int(left_out.get["n"]))
     write_sorted_line_files(tagged, root, ["visitStartTime", "line"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sessionlytics.functions.timekeys import PACIFIC, bucket, local_seconds
 from sessionlytics.plans.reports import read_table
-from sessionlytics.sources.workdir import new_run_dir
+from sessionlytics.sources.workdir import is_folder, new_run_dir
 from sessionlytics.streaming import serving
 from sessionlytics.streaming import sessions as live
 
@@ -32,20 +32,18 @@ COUNT_TOPIC = "transformed2"
 INGEST_ORDER = ["timestamp", "partition", "offset"]
 
 
-def stored_topic_stream(
-    spark: SparkSession, tables_dir: str, table: str, files_per_batch: int = 1
-) -> DataFrame:
-    """A stored topic table (or a folder of them) read as a file stream."""
+def stored_topic_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A stored topic table, one file or a folder of part files, read as a file
+    stream. What is there forms one micro-batch: part files need not be in ingest
+    order, so reading them in turn could drop messages as late.
+    """
     schema = read_table(spark, tables_dir, table).schema
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
     stream = live.topic_stream(
         spark,
         table,
         source_format="parquet",
-        options={
-            "path": tables_dir,
-            "pathGlobFilter": f"{table}.parquet",
-            "maxFilesPerTrigger": str(files_per_batch),
-        },
+        options={"path": path} if is_folder(spark, path) else {"path": tables_dir, "pathGlobFilter": f"{table}.parquet"},
         schema=schema,
     )
     return live.with_instant_timestamp(stream)

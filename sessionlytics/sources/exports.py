@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlytics.schema import EXPORT_LINES
-from sessionlytics.sources.workdir import join_small
+from sessionlytics.sources.workdir import join_small, reliable_checkpoint
 
 
 # Export file names carry their day: ga_sessions_yyyyMMdd.json.
@@ -63,6 +63,8 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"),
     )
+    # Stored once: a second scan could split the files differently.
+    raw = reliable_checkpoint(raw)
     splits = raw.groupBy("path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
@@ -75,7 +77,7 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    # One row per split: broadcast after its size is checked.
+    # One row per split.
     joined = join_small(
         raw, offsets, (F.col("path") == F.col("_path")) & (F.col("_block") == F.col("_blk"))
     )

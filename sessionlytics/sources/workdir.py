@@ -79,18 +79,19 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
-# Largest small side broadcast by join_small (rows).
-MAX_BROADCAST_ROWS = 2_000_000
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def join_small(big, small, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS):
-    """Join ``big`` with a side expected to be small, broadcasting it only
-    after checking its size.
+def join_small(big, small, on, how: str = "inner"):
+    """Join ``big`` with a side expected to be small.
 
-    The small side is checkpointed (so it is computed once and its count is
-    exact), counted, and broadcast when it has at most ``max_rows`` rows;
-    beyond that the join falls back to a shuffle join chosen by Spark.
+    The small side is written as Parquet first, so it is computed once and Spark
+    knows its size in bytes when it chooses between broadcasting and shuffling.
     """
-    small = reliable_checkpoint(small)
-    side = small.hint("broadcast") if small.count() <= max_rows else small
-    return big.join(side, on, how)
+    path = new_run_dir(big.sparkSession, "small-side")
+    small.write.parquet(path)
+    return big.join(big.sparkSession.read.schema(small.schema).parquet(path), on, how)

@@ -49,7 +49,7 @@ def _count_payload() -> Column:
     framed = F.is_valid_utf8(text) & is_json_object_text(trim_outer(text))
     return F.when(
         framed,
-        F.from_json(text, f"begin string, num string, {_CORRUPT} string", strict_json_options(_CORRUPT)),
+        F.from_json(text, f"begin string, num bigint, {_CORRUPT} string", strict_json_options(_CORRUPT)),
     )
 
 
@@ -59,7 +59,7 @@ def _valid(p: Column) -> Column:
         p.isNotNull()
         & p.getField(_CORRUPT).isNull()
         & begin.rlike(BEGIN_PATTERN)
-        & num.rlike(r"^-?[0-9]+$")
+        & num.isNotNull()
     )
 
 
@@ -78,16 +78,14 @@ def decode_counts(messages: DataFrame, keep=("partition", "offset")) -> DataFram
     return (
         evaluate_once(messages.select(*keep, "value"), _p=_count_payload())
         .where(_valid(p))
-        .select(*keep, wallclock.alias("begin"), p.getField("num").try_cast("bigint").alias("num"))
-        .where(F.col("num").isNotNull())
+        .select(*keep, wallclock.alias("begin"), p.getField("num").alias("num"))
     )
 
 
 def count_invalid_counts(messages: DataFrame) -> Column:
     """Aggregate expression: how many count messages are skipped (for ``observe``)."""
     p = _count_payload()
-    ok = _valid(p) & p.getField("num").try_cast("bigint").isNotNull()
-    return F.count(F.when(~F.coalesce(ok, F.lit(False)), 1))
+    return F.count(F.when(~F.coalesce(_valid(p), F.lit(False)), 1))
 
 
 def latest_per_key(
@@ -217,10 +215,15 @@ class ServingTable:
         """Fold the changes up to batch ``upto`` into one snapshot, then remove
         the change folders and older snapshots that this object wrote and the
         snapshot now covers (folders of earlier runs are left in place and
-        skipped by reads).
+        skipped by reads). A replayed batch that a snapshot already covers
+        changes nothing, so no snapshot is overwritten while it is read.
         """
         from sessionlytics.sources.workdir import delete_path
 
+        snapshot = self._snapshot()
+        if snapshot is not None and snapshot >= upto:
+            return
+
         folded = self._folded_changes(upto)
         if folded is None:
             return

@@ -23,7 +23,7 @@ from sessionlytics.functions.columns import (
     strict_json_options,
     trim_outer,
 )
-from sessionlytics.functions.timekeys import PACIFIC, local_digits, local_seconds
+from sessionlytics.functions.timekeys import PACIFIC, instant, local_digits, local_seconds
 from sessionlytics.operators.ordering import IDX, PID, tag_sorted
 
 WATERMARK = "10 minutes"
@@ -85,11 +85,11 @@ def _payload(messages: DataFrame) -> Column:
 
 def event_time(payload: Column) -> Column:
     """Event time from a parsed payload; null unless ``visitStartTime`` is an
-    integer (a JSON number or a numeric string) in valid JSON.
+    integer (a JSON number or a numeric string) of a valid time in valid JSON.
     """
     start = payload.getField("visitStartTime")
     ok = payload.isNotNull() & payload.getField(_CORRUPT).isNull() & start.rlike(r"^-?[0-9]+$")
-    return F.when(ok, F.timestamp_seconds(start.try_cast("bigint")))
+    return F.when(ok, instant(start.try_cast("bigint")))
 
 
 def parse_session_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
