@@ -26,7 +26,9 @@ from sessionlytics.functions.timekeys import (
     local_seconds,
     on_local_days,
 )
+from sessionlytics.operators.ordering import IDX, PID, tag_sorted
 from sessionlytics.operators.sessions import session_facts
+from sessionlytics.sources.workdir import join_small
 
 FACT_COLUMNS = ("visitorId", "visitStartTime", "local_s")
 
@@ -45,6 +47,44 @@ def _on_day(facts: DataFrame, day: str | None, tz: str) -> DataFrame:
     return facts if day is None else facts.where(on_local_days("visitStartTime", [day], tz))
 
 
+def devices_per_day(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
+    """Sessions per local day, device category and whether the device is mobile,
+    both as recorded: ``time, category, is_mobile, count``. Null is a group.
+    """
+    counted = sessions.groupBy(
+        bucket(local_seconds("visitStartTime", tz), "day").alias("_b"),
+        F.col("device.deviceCategory").alias("category"),
+        F.col("device.isMobile").alias("is_mobile"),
+    ).agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(bucket_key(F.col("_b"), "day").alias("time"), "category", "is_mobile", "count")
+
+
+def visitor_return_intervals(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
+    """How long visitors stay away: per local day of the later visit and whole hours
+    since the start of the visitor's visit before it, the number of such visits
+    (``date, hours, intervals``). Copies of a visit count once; visits without a
+    visitor id are left out.
+
+    Visits are sorted over all partitions, so one visitor's many visits are spread
+    over tasks. The first visit of a partition follows the last one of the
+    partition before it.
+    """
+    visits = (
+        sessions.where(F.col("fullVisitorId").isNotNull())
+        .groupBy("visitId").agg(F.min(F.struct("fullVisitorId", "visitStartTime")).alias("v")).select("v.*")
+    )
+    tagged = tag_sorted(visits, [F.col("fullVisitorId"), F.col("visitStartTime")])
+    visit = F.struct("fullVisitorId", "visitStartTime")
+    last = tagged.groupBy(F.col(PID).alias("_p")).agg(F.max_by(visit, IDX).alias("_last"))
+    carried = last.select("_p", F.lag("_last").over(Window.orderBy("_p")).alias("_carried"))  # a row per partition
+    before = F.lag(visit).over(Window.partitionBy(PID).orderBy(IDX))
+    pairs = join_small(tagged.withColumn("_before", before), carried, F.col(PID) == F.col("_p"))
+    pairs = pairs.withColumn("_before", F.coalesce("_before", "_carried")).where("_before.fullVisitorId = fullVisitorId")
+    away = F.floor((F.col("visitStartTime") - F.col("_before.visitStartTime")) / 3600).cast("long")
+    counted = pairs.groupBy(bucket(local_seconds("visitStartTime", tz), "day").alias("_b"), away.alias("hours")).agg(F.count(F.lit(1)).alias("intervals"))
+    return counted.select(bucket_key(F.col("_b"), "day").alias("date"), "hours", "intervals")
+
+
 def count_sessions(
     sessions: DataFrame,
     grain: str,

@@ -120,6 +120,14 @@ def country_per_day(spark, tables_dir):
     return reports.count_sessions(web_sessions(spark, tables_dir), "day", "country")
 
 
+def devices_per_day(spark, tables_dir):
+    return reports.devices_per_day(web_sessions(spark, tables_dir))
+
+
+def visitor_return_intervals(spark, tables_dir):
+    return reports.visitor_return_intervals(web_sessions(spark, tables_dir))
+
+
 def country_day_pivot(spark, tables_dir, first_day=FIRST_DAY, last_day=LAST_DAY):
     days = timekeys.days_between(first_day, last_day)
     return reports.country_day_pivot(web_sessions(spark, tables_dir), days)
