@@ -14,7 +14,6 @@ compressed, and a match of a few letters then counts.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +37,7 @@ REMEMBERED = 300_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _EDGE = ".,;:!?\"'()[]"
-_SPELLING = np.random.default_rng(1).integers(0, 256, (256, 3), dtype=np.uint8)
+_SPELLING = [code.tobytes() for code in np.random.default_rng(1).integers(0, 256, (256, 3), dtype=np.uint8)]
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class ToxicityModel:
 
 
 def _spelled(text: bytes) -> bytes:
-    return _SPELLING[np.frombuffer(text, np.uint8)].tobytes()
+    return b"".join(map(_SPELLING.__getitem__, text))
 
 
 def _compressor(text: bytes) -> zstandard.ZstdCompressor:
@@ -67,29 +66,34 @@ def _compressor(text: bytes) -> zstandard.ZstdCompressor:
 
 def _distances(toxic: bytes, ordinary: bytes):
     """Arrow function: for each text the largest share of a window's length that
-    the toxic dictionary saves over the ordinary one; -1 without words.
+    the toxic dictionary saves over the ordinary one, 0 where it saves nothing; -1
+    without words.
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        word = re.compile(_WORD)
         by_toxic, by_ordinary = _compressor(toxic), _compressor(ordinary)
-        known: dict[str, float] = {}
-
-        def distance(window: str) -> float:
-            if window not in known:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                whole, most = window.strip(_EDGE).encode(), -1.0
-                for i in range(0, max(len(whole), 1), WINDOW_BYTES):
-                    spelled = _spelled(b" " + whole[i : i + WINDOW_BYTES] + b" ")
-                    saved = len(by_ordinary.compress(spelled)) - len(by_toxic.compress(spelled))
-                    most = max(most, saved / len(spelled))
-                known[window] = most
-            return known[window]
-
-        return pa.array(
-            [max(map(distance, set(word.findall((t.as_py() or "").lower()))), default=-1.0) for t in texts], pa.float64()
-        )
+        edge = _EDGE.encode()
+        known: dict[bytes, float] = {}
+
+        def distance(word: bytes) -> float:
+            most = 0.0
+            for i in range(0, len(word), WINDOW_BYTES):
+                spelled = _spelled(b" " + word[i : i + WINDOW_BYTES] + b" ")
+                length = len(by_toxic.compress(spelled))
+                if length < len(spelled):  # else nothing can be saved
+                    most = max(most, (len(by_ordinary.compress(spelled)) - length) / len(spelled))
+            return most
+
+        def document(text: str) -> float:
+            # Bytes are split at space and ASCII 9-13 only.
+            words = {word.strip(edge) for word in set(text.lower().encode().split())}
+            if len(known) >= REMEMBERED:
+                known.clear()
+            for word in words.difference(known):
+                known[word] = distance(word)
+            return max(map(known.__getitem__, words), default=-1.0)
+
+        return pa.array([document(t.as_py() or "") for t in texts], pa.float64())
 
     return run
 
