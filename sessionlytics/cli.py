@@ -21,7 +21,7 @@ import json
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlytics.functions.timekeys import PACIFIC
@@ -31,6 +31,9 @@ from sessionlytics.sources.exports import export_files_in_range, read_export_fil
 from sessionlytics.streaming import serving
 from sessionlytics.streaming import sessions as stream_ops
 
+log = logging.getLogger(__name__)
+
+
 def _settings(args) -> dict:
     settings = {"daily": True, "monthly": True}
     if args.config:
@@ -95,14 +98,16 @@ def _run(writer, args):
 def run_live(spark: SparkSession, args) -> None:
     """Session topic → per-minute counts → count topic and serving table."""
     messages = _source(spark, args, args.topic)
-    counted = messages.observe("skipped", stream_ops.count_invalid(messages).alias("n"))
-    counts = stream_ops.visits_per_minute(stream_ops.parse_session_messages(counted))
+    counts = stream_ops.visits_per_minute(stream_ops.parse_session_messages(messages, skipped="skipped"))
     table = serving.ServingTable(spark, f"{args.state}/serving")
+    database = serving.Database.from_file(args.database) if args.database else None
 
     def publish(batch, batch_id):
         batch.persist()
         rows = batch.select(stream_ops.wallclock_minute(F.col("begin"), args.tz).alias("begin"), "num")
         table.write_batch(rows, batch_id)
+        if database:
+            database.upsert(rows)
         encoded = stream_ops.encode_counts(batch)
         if args.brokers:
             (
@@ -123,10 +128,12 @@ def run_publish(spark: SparkSession, args) -> None:
     """Backfill the session topic from the export files of a date range."""
     paths = export_files_in_range(spark, args.folder, args.start_date, args.stop_date)
     lines = read_export_files(spark, paths)
-    messages = line_ops.session_messages(line_ops.parse_lines(lines))
+    skipped = Observation("skipped_lines")
+    messages = line_ops.session_messages(exports.counting_rejected(line_ops.parse_lines(lines), skipped))
     if args.sink_path:
         # A stored topic folder: the messages with their visit-time stamps.
         messages.withColumn("topic", F.lit(args.topic)).write.mode("errorifexists").parquet(args.sink_path)
+        log.info("skipped %d lines", int(skipped.get["n"]))
         return
     if not args.brokers:
         raise SystemExit("--brokers or --sink-path is required")
@@ -137,15 +144,20 @@ def run_publish(spark: SparkSession, args) -> None:
         .option("topic", args.topic)
         .save()
     )
+    log.info("skipped %d lines", int(skipped.get["n"]))
 
 
 def run_serve(spark: SparkSession, args) -> None:
     """Count topic → serving table, keeping the largest count per minute."""
     messages = _source(spark, args, args.count_topic)
     table = serving.ServingTable(spark, f"{args.state}/serving")
+    database = serving.Database.from_file(args.database) if args.database else None
 
     def upsert(batch, batch_id):
-        table.write_batch(serving.decode_counts(batch), batch_id)
+        rows = serving.decode_counts(batch)
+        table.write_batch(rows, batch_id)
+        if database:
+            database.upsert(rows)
 
     _run(messages.writeStream.foreachBatch(upsert), args)
 
@@ -171,6 +183,7 @@ def parser() -> argparse.ArgumentParser:
         sp.add_argument("--source-format", dest="source_format", default="kafka")
         sp.add_argument("--source-path", dest="source_path", help="folder of stored messages")
         sp.add_argument("--files-per-batch", dest="files_per_batch", type=int, default=0)
+        sp.add_argument("--database", help="JSON file (module, settings, statement) of an SQL table to upsert too")
         sp.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     lv = sub.add_parser("live", help="live per-minute visit counts")

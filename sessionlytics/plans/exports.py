@@ -22,8 +22,8 @@ from sessionlytics.operators import referrals, reports
 from sessionlytics.operators.sessions import session_facts
 from sessionlytics.plans.reports import FIRST_DAY, LAST_DAY, REPORT_DAY, read_table
 from sessionlytics.sources import reports as report_files
-from sessionlytics.sources.exports import write_line_files, write_sorted_line_files
-from sessionlytics.sources.workdir import new_run_dir, path_exists, reliable_checkpoint
+from sessionlytics.sources.exports import write_line_files
+from sessionlytics.sources.workdir import new_run_dir, path_exists, reliable_checkpoint, stored
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,21 @@ class LoadResult:
     rejected: int
 
 
+def counting_rejected(parsed: DataFrame, seen: Observation) -> DataFrame:
+    """``parsed``, with the number of its rejected lines observed as ``n``."""
+    return parsed.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("n"))
+
+
+def _stored_facts(parsed: DataFrame, purpose: str, build) -> DataFrame:
+    """What ``build`` makes of the valid sessions, stored once. The number of rejected
+    lines is logged.
+    """
+    left_out = Observation("left_out")
+    facts = stored(build(line_ops.valid_sessions(counting_rejected(parsed, left_out), keep=())), purpose)
+    log.info("left out %d invalid or empty lines", int(left_out.get["n"]))
+    return facts
+
+
 def load_date_range(
     lines: DataFrame, start: str, stop: str, quarantine_path: str
 ) -> LoadResult:
@@ -83,30 +98,28 @@ def validate_session_lines(spark, tables_dir, out_root=None):
 
 def sort_sessions_by_time(spark, tables_dir, out_root=None):
     """Valid lines of every file ordered by visit start time; also written as
-    one sorted text output per input file. The number of lines left out is
+    one sorted text file per input file. The number of lines left out is
     logged.
     """
     root = out_root or new_run_dir(spark, "sorted")
     parsed = line_ops.parse_lines(session_lines(spark, tables_dir))
     left_out = Observation("left_out")
-    counted = parsed.observe(
-        left_out, F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n")
-    )
+    counted = counting_rejected(parsed, left_out)
     # Stored before the sort, which reads its input twice.
     counted = reliable_checkpoint(counted.select("path", "visitStartTime", "trimmed", "reason"))
     tagged = line_ops.sorted_valid_lines(counted)
     log.info("left out %d invalid or empty lines", int(left_out.get["n"]))
-    write_sorted_line_files(tagged, root, ["visitStartTime", "line"])
+    write_line_files(tagged, root, ["visitStartTime", "line"])
     return line_ops.sort_by_start_time(counted, tagged)
 
 
 def systematic_sample(spark, tables_dir, n=100, out_root=None):
-    """Every n-th line of each file, unchanged; also written as text, one
-    output per input file.
+    """Every n-th line of each file, unchanged; also written as one
+    text file per input file.
     """
     root = out_root or new_run_dir(spark, "sample")
     sample = line_ops.systematic_sample(session_lines(spark, tables_dir), n)
-    write_line_files(sample, root, "line_no")
+    write_line_files(sample, root, ["line_no"])
     return sample
 
 
@@ -130,7 +143,7 @@ def publish_sessions(
     """
     parsed = line_ops.parse_lines(line_ops.select_files(session_lines(spark, tables_dir), start, stop))
     skipped = Observation("skipped_lines")
-    counted = parsed.observe(skipped, F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n"))
+    counted = counting_rejected(parsed, skipped)
     messages = line_ops.session_messages(counted)
     if sink_format == "kafka":
         (
@@ -185,7 +198,7 @@ def daily_reports(
 
     Writes ``visit_per_hour<stop>/`` and ``visitor_per_hour<stop>/`` (one CSV
     each) and ``referral_path<stop>.json``. The day's sessions are parsed
-    and checkpointed once and feed all three reports. Returns ``report, rows,
+    and stored once and feed all three reports. Returns ``report, rows,
     total`` per written report.
     """
     root = out_root or new_run_dir(spark, "daily")
@@ -198,14 +211,12 @@ def daily_reports(
         _refuse_existing(spark, outputs)
     src = lines if lines is not None else session_lines(spark, tables_dir)
     parsed = line_ops.parse_lines(line_ops.select_files(src, start, stop))
-    day = line_ops.valid_sessions(parsed, keep=()).where(
-        on_local_days("visitStartTime", [stop], tz)
-    )
     # Only what the three reports read; text keys are made after aggregation.
-    facts = reliable_checkpoint(
-        session_facts(day, tz).select(
+    facts = _stored_facts(
+        parsed, "daily-sessions",
+        lambda sessions: session_facts(sessions.where(on_local_days("visitStartTime", [stop], tz)), tz).select(
             "visitStartTime", "local_s", "visitorId", "target", "source", "hit_count"
-        )
+        ),
     )
 
     report_files.write_report_csv(
@@ -251,7 +262,8 @@ def monthly_reports(
     country, mean duration and page hits, each written to ``<name><stop>/``.
 
     The loaded sessions are narrowed to the columns the reports use
-    (including the page paths of their hits) and checkpointed once.
+    (including the page paths of their hits) and stored once, so each report
+    reads its own columns.
     Returns ``report, rows, total`` per written report.
     """
     root = out_root or new_run_dir(spark, "monthly")
@@ -259,13 +271,13 @@ def monthly_reports(
         _refuse_existing(spark, [report_files.report_dir(root, n, stop) for n in MONTHLY_REPORTS])
     src = lines if lines is not None else session_lines(spark, tables_dir)
     parsed = line_ops.parse_lines(line_ops.select_files(src, start, stop))
-    sessions = line_ops.valid_sessions(parsed, keep=())
     # Only what the six reports read; text keys are made after aggregation.
-    facts = reliable_checkpoint(
-        session_facts(sessions, tz, with_pages=True).select(
+    facts = _stored_facts(
+        parsed, "range-sessions",
+        lambda sessions: session_facts(sessions, tz, with_pages=True).select(
             "visitStartTime", "local_s", "visitorId", "os", "browser", "country",
             "last_hit_ms", "pages",
-        )
+        ),
     )
 
     built = {

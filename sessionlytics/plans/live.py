@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sessionlytics.functions.timekeys import PACIFIC, bucket, local_seconds
 from sessionlytics.plans.reports import read_table
-from sessionlytics.sources.workdir import is_folder, new_run_dir
+from sessionlytics.sources.workdir import is_folder, new_run_dir, stored
 from sessionlytics.streaming import serving
 from sessionlytics.streaming import sessions as live
 
@@ -54,26 +54,24 @@ def read_topic_table(spark: SparkSession, tables_dir: str, table: str) -> DataFr
     return live.with_instant_timestamp(read_table(spark, tables_dir, table))
 
 
-def run_until_caught_up(writer, checkpoint: str):
+def run_until_caught_up(writer, checkpoint: str) -> dict[int, dict]:
     """Start a stream with ``writer`` (a ``DataStreamWriter``), process what
     is available and stop. A later call with the same checkpoint resumes
-    from the stored offsets and state.
+    from the stored offsets and state. Returns the observed metrics of each
+    micro-batch by its id.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+    metrics, running = {}, True
+    while running:
+        # A query keeps the progress of its latest micro-batches only, so it is read as they run.
+        running = not query.awaitTermination(1)
+        metrics |= {p["batchId"]: p["observedMetrics"] for p in query.recentProgress if p["observedMetrics"]}
+    return metrics
 
 
-def observed_total(query, name: str, field: str = "n") -> int:
-    """Sum of an observed metric over the micro-batches of a finished query."""
-    total = 0
-    for p in query.recentProgress:
-        metrics = p.get("observedMetrics") or {}
-        if name in metrics:
-            total += int(metrics[name][field])
-    return total
+def observed_total(metrics: dict[int, dict], name: str, field: str = "n") -> int:
+    """Sum of an observed metric over the micro-batches of a finished run."""
+    return sum(int(batch[name][field]) for batch in metrics.values() if name in batch)
 
 
 def count_changelog_writer(path: str):
@@ -98,10 +96,9 @@ def visits_per_minute_stream(
 ):
     """Run the watermarked per-minute count over a message stream until it
     has caught up, writing changed windows (update mode) to ``changelog``.
-    Returns the finished query; its ``skipped`` metric counts bad messages.
+    Returns its observed metrics; ``skipped`` counts bad messages.
     """
-    counted = messages.observe("skipped", live.count_invalid(messages).alias("n"))
-    counts = live.visits_per_minute(live.parse_session_messages(counted), watermark)
+    counts = live.visits_per_minute(live.parse_session_messages(messages, skipped="skipped"), watermark)
     writer = counts.writeStream.outputMode("update").foreachBatch(count_changelog_writer(changelog))
     return run_until_caught_up(writer, checkpoint)
 
@@ -131,12 +128,10 @@ def stream_parse_sessions(spark, tables_dir, out_root=None):
     """
     root = out_root or new_run_dir(spark, "parsed-sessions")
     stream = stored_topic_stream(spark, tables_dir, "session_messages")
-    counted = stream.observe("skipped", live.count_invalid(stream).alias("n"))
-    writer = live.parse_session_messages(counted).writeStream.format("parquet").option(
-        "path", f"{root}/sessions"
-    )
-    query = run_until_caught_up(writer, f"{root}/checkpoint")
-    log.info("skipped %d bad session messages", observed_total(query, "skipped"))
+    parsed = live.parse_session_messages(stream, skipped="skipped")
+    writer = parsed.writeStream.format("parquet").option("path", f"{root}/sessions")
+    metrics = run_until_caught_up(writer, f"{root}/checkpoint")
+    log.info("skipped %d bad session messages", observed_total(metrics, "skipped"))
     return spark.read.parquet(f"{root}/sessions")
 
 
@@ -144,8 +139,8 @@ def stream_visits_per_minute(spark, tables_dir, out_root=None):
     """Final per-window counts of the live job: ``begin`` (instant), ``num``."""
     root = out_root or new_run_dir(spark, "visits-per-minute")
     stream = stored_topic_stream(spark, tables_dir, "session_messages")
-    query = visits_per_minute_stream(stream, f"{root}/checkpoint", f"{root}/changes")
-    log.info("skipped %d bad session messages", observed_total(query, "skipped"))
+    metrics = visits_per_minute_stream(stream, f"{root}/checkpoint", f"{root}/changes")
+    log.info("skipped %d bad session messages", observed_total(metrics, "skipped"))
     return latest_in_changelog(spark, f"{root}/changes", "begin", "num")
 
 
@@ -213,16 +208,15 @@ def live_visit_counts(spark, tables_dir, out_root=None, tz=PACIFIC):
     table = serving.ServingTable(spark, f"{root}/serving")
     table.initialise(read_table(spark, tables_dir, "minute_counts"))
     stream = stored_topic_stream(spark, tables_dir, "session_messages")
-    counted = stream.observe("skipped", live.count_invalid(stream).alias("n"))
-    counts = live.visits_per_minute(live.parse_session_messages(counted))
+    counts = live.visits_per_minute(live.parse_session_messages(stream, skipped="skipped"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(live.wallclock_minute(F.col("begin"), tz).alias("begin"), "num")
         table.write_batch(rows, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    query = run_until_caught_up(writer, f"{root}/checkpoint")
-    log.info("skipped %d bad session messages", observed_total(query, "skipped"))
+    metrics = run_until_caught_up(writer, f"{root}/checkpoint")
+    log.info("skipped %d bad session messages", observed_total(metrics, "skipped"))
     return table.read()
 
 
@@ -250,9 +244,10 @@ def stream_decode_counts(spark, tables_dir):
     skipped is logged).
     """
     messages = read_topic_table(spark, tables_dir, "count_messages")
-    skipped = messages.agg(serving.count_invalid_counts(messages).alias("n")).first()["n"]
-    log.info("skipped %d bad count messages", skipped)
-    return serving.decode_counts(messages)
+    skipped = Observation("skipped_counts")
+    decoded = stored(serving.decode_counts(messages, skipped=skipped), "decoded-counts")
+    log.info("skipped %d bad count messages", int(skipped.get["n"]))
+    return decoded
 
 
 def upsert_sink(spark, tables_dir, out_root=None):
@@ -276,8 +271,7 @@ def serve_minute_counts(spark, tables_dir, out_root=None):
     root = out_root or new_run_dir(spark, "serving")
     messages = read_topic_table(spark, tables_dir, "count_messages")
     seen = Observation("skipped_counts")
-    counted = messages.observe(seen, serving.count_invalid_counts(messages).alias("n"))
-    updates = serving.latest_per_key(serving.decode_counts(counted))
+    updates = serving.latest_per_key(serving.decode_counts(messages, skipped=seen))
     table = serving.apply_updates(read_table(spark, tables_dir, "minute_counts"), updates)
     table.write.mode("errorifexists").parquet(root)
     log.info("skipped %d bad count messages", int(seen.get["n"]))

@@ -85,43 +85,20 @@ def read_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return joined.select("path", line_no.alias("line_no"), "line")
 
 
-def write_line_files(
-    lines: DataFrame, out_dir: str, order_col: str, partitions: int | None = None
-) -> str:
-    """Write ``line`` text grouped by input file: one folder per ``path``
-    (``<out_dir>/path=<escaped path>/``) whose part files, read in name order,
-    give that file's lines in ``order_col`` order.
-
-    Rows are range-partitioned on (path, order), so a large file is written
-    by many tasks in parallel and no task holds a whole file.
-    """
-    ranged = (
-        lines.repartitionByRange(partitions, "path", order_col)
-        if partitions
-        else lines.repartitionByRange("path", order_col)
-    )
-    (
-        ranged
-        .sortWithinPartitions("path", order_col)
-        .select("path", "line")
-        .write.partitionBy("path")
-        .mode("errorifexists")
-        .text(out_dir)
-    )
-    return out_dir
-
+def write_line_files(lines: DataFrame, out_dir: str, order: Sequence[str]) -> str:
+    """Write ``line`` text as one file per input file, in the folder
+    ``<out_dir>/path=<escaped path>/``, with its lines in the order of ``order``.
 
-def write_sorted_line_files(tagged: DataFrame, out_dir: str, order: list[str]) -> str:
-    """Write rows that are already range-partitioned and sorted (as tagged by
-    :func:`sessionlytics.operators.ordering.tag_sorted`) as one folder of
-    ordered part files per ``path``, without shuffling them again: the local
-    sort only restates the order the rows already have.
+    One task writes a file, in a sort that spills to disk; different files are
+    written in parallel.
     """
     (
-        tagged.sortWithinPartitions("path", *order)
+        lines.repartition("path")
+        .sortWithinPartitions("path", *order)
         .select("path", "line")
         .write.partitionBy("path")
         .mode("errorifexists")
+        .option("maxRecordsPerFile", 0)
         .text(out_dir)
     )
     return out_dir

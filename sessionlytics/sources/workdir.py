@@ -79,6 +79,15 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, purpose: str):
+    """Write ``df`` once as Parquet to a new run folder and read it back, so that
+    each later job reads only the columns it needs.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any Hadoop file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -92,6 +101,4 @@ def join_small(big, small, on, how: str = "inner"):
     The small side is written as Parquet first, so it is computed once and Spark
     knows its size in bytes when it chooses between broadcasting and shuffling.
     """
-    path = new_run_dir(big.sparkSession, "small-side")
-    small.write.parquet(path)
-    return big.join(big.sparkSession.read.schema(small.schema).parquet(path), on, how)
+    return big.join(stored(small, "small-side"), on, how)

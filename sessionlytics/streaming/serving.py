@@ -23,7 +23,10 @@ not with the number of sessions.
 
 from __future__ import annotations
 
+import importlib
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +66,12 @@ def _valid(p: Column) -> Column:
     )
 
 
-def decode_counts(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
+def decode_counts(messages: DataFrame, keep=("partition", "offset"), skipped=None) -> DataFrame:
     """Valid count messages as ``<keep>, begin, num``: ``begin`` is the
     wall-clock part exactly as written (fraction and offset dropped, no zone
     conversion). Truncated JSON, a null or malformed begin, or a non-integer
-    num give no row.
+    num give no row. ``skipped`` names an observed metric (or is an
+    ``Observation``) whose field ``n`` counts these in the same pass.
     """
     keep = list(keep)
     p = F.col("_p")
@@ -75,17 +79,10 @@ def decode_counts(messages: DataFrame, keep=("partition", "offset")) -> DataFram
     wallclock = F.concat(
         F.regexp_extract(begin, BEGIN_PATTERN, 1), F.lit(" "), F.regexp_extract(begin, BEGIN_PATTERN, 2)
     )
-    return (
-        evaluate_once(messages.select(*keep, "value"), _p=_count_payload())
-        .where(_valid(p))
-        .select(*keep, wallclock.alias("begin"), p.getField("num").alias("num"))
-    )
-
-
-def count_invalid_counts(messages: DataFrame) -> Column:
-    """Aggregate expression: how many count messages are skipped (for ``observe``)."""
-    p = _count_payload()
-    return F.count(F.when(~F.coalesce(_valid(p), F.lit(False)), 1))
+    parsed = evaluate_once(messages.select(*keep, "value"), _p=_count_payload())
+    if skipped is not None:
+        parsed = parsed.observe(skipped, F.count_if(~F.coalesce(_valid(p), F.lit(False))).alias("n"))
+    return parsed.where(_valid(p)).select(*keep, wallclock.alias("begin"), p.getField("num").alias("num"))
 
 
 def latest_per_key(
@@ -248,6 +245,32 @@ class ServingTable:
         return base if folded is None else apply_updates(base, folded)
 
 
+@dataclass(frozen=True)
+class Database:
+    """An SQL table that counts are upserted into: the DB-API module of its
+    database, the arguments of that module's ``connect``, and the upsert.
+
+    A replay after a restart can deliver an older count last, so the statement
+    should keep the larger ``num`` of a minute.
+    """
+
+    module: str
+    settings: dict
+    statement: str
+
+    @classmethod
+    def from_file(cls, path: str) -> Database:
+        """From a JSON file with the three fields."""
+        with open(path, encoding="utf-8") as f:
+            return cls(**json.load(f))
+
+    def connect(self):
+        return importlib.import_module(self.module).connect(**self.settings)
+
+    def upsert(self, rows: DataFrame) -> None:
+        upsert_dbapi(rows, self.connect, self.statement)
+
+
 def upsert_dbapi(
     rows: DataFrame,
     connect: Callable[[], object],

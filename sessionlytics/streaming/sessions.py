@@ -74,7 +74,7 @@ def with_instant_timestamp(messages: DataFrame) -> DataFrame:
     return messages
 
 
-def _payload(messages: DataFrame) -> Column:
+def _payload() -> Column:
     """The parsed payload, or null unless the bytes are UTF-8 text delimited
     like one JSON object.
     """
@@ -92,22 +92,20 @@ def event_time(payload: Column) -> Column:
     return F.when(ok, instant(start.try_cast("bigint")))
 
 
-def parse_session_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
+def parse_session_messages(messages: DataFrame, keep=("partition", "offset"), skipped=None) -> DataFrame:
     """Valid session messages as ``partition, offset, ts, visitorId``.
 
     Truncated JSON, a missing or non-integer start time and undecodable
     bytes give no row; the stream goes on. Resent copies each give a row.
+    ``skipped`` names an observed metric (or is an ``Observation``) whose field
+    ``n`` counts the messages without a row in the same pass.
     """
-    staged = evaluate_once(messages.select(*keep, "value"), _p=_payload(messages))
+    staged = evaluate_once(messages.select(*keep, "value"), _p=_payload())
     ts = event_time(F.col("_p"))
-    return staged.select(
-        *keep, ts.alias("ts"), F.col("_p.fullVisitorId").alias("visitorId")
-    ).where(F.col("ts").isNotNull())
-
-
-def count_invalid(messages: DataFrame) -> Column:
-    """Aggregate expression: how many messages are skipped as invalid (for ``observe``)."""
-    return F.count(F.when(event_time(_payload(messages)).isNull(), 1))
+    parsed = staged.select(*keep, ts.alias("ts"), F.col("_p.fullVisitorId").alias("visitorId"))
+    if skipped is not None:
+        parsed = parsed.observe(skipped, F.count_if(F.col("ts").isNull()).alias("n"))
+    return parsed.where(F.col("ts").isNotNull())
 
 
 def visits_per_minute(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import sqlite3
 
 from sessionlytics import cli
 from sessionlytics.sources import reports as report_files
@@ -49,13 +50,24 @@ def test_live_then_serve_from_stored_topics(spark, sf_small, out_dir):
     count_topic = os.path.join(out_dir, "transformed2")
     counts.write.parquet(count_topic)
     serve_state = os.path.join(out_dir, "serve")
+    db, target = os.path.join(out_dir, "serving.db"), os.path.join(out_dir, "database.json")
+    with sqlite3.connect(db) as conn:
+        conn.execute('CREATE TABLE visitpermin ("begin" TEXT PRIMARY KEY, num INTEGER)')
+    statement = (
+        'INSERT INTO visitpermin ("begin", num) VALUES (?, ?) '
+        'ON CONFLICT ("begin") DO UPDATE SET num = max(num, excluded.num)'
+    )
+    with open(target, "w", encoding="utf-8") as f:
+        json.dump({"module": "sqlite3", "settings": {"database": db, "timeout": 60}, "statement": statement}, f)
     cli.main(
-        ["serve", "--source-format", "parquet", "--source-path", count_topic, "--state", serve_state, "--once"],
+        ["serve", "--source-format", "parquet", "--source-path", count_topic, "--state", serve_state, "--database", target, "--once"],
         spark=spark,
     )
     from_changelog = serving.ServingTable(spark, f"{serve_state}/serving").read()
     expected = serving.latest_per_key(serving.decode_counts(counts, keep=()))
     assert sorted(from_changelog.collect()) == sorted(expected.collect())
+    with sqlite3.connect(db) as conn:
+        assert sorted(conn.execute("SELECT * FROM visitpermin").fetchall()) == sorted(map(tuple, expected.collect()))
     assert from_changelog.agg(F.sum("num")).first()[0] == served.agg(F.sum("num")).first()[0]
 
 

@@ -37,6 +37,16 @@ def write_file(folder, name, lines):
     return path
 
 
+def written_files(out):
+    """Lines of the text file of each input file; fails where it has several."""
+    found = []
+    for folder in sorted(d for d in os.listdir(out) if d.startswith("path=")):
+        (part,) = [p for p in os.listdir(os.path.join(out, folder)) if p.startswith("part-")]
+        with open(os.path.join(out, folder, part), encoding="utf-8") as f:
+            found.append(f.read().splitlines())
+    return found
+
+
 def test_line_numbers_across_splits(spark, out_dir):
     lines = [export_line(i, MIDNIGHT + i) for i in range(1, 1051)]
     write_file(out_dir, "ga_sessions_20160804.json", lines)
@@ -61,9 +71,8 @@ def test_systematic_sample_of_files(spark, out_dir):
     write_file(src, "ga_sessions_20160804.json", lines)
     sample = line_ops.systematic_sample(read_export_files(spark, src), 100)
     assert [r.line_no for r in sample.orderBy("line_no").collect()] == list(range(100, 1001, 100))
-    write_line_files(sample, os.path.join(out_dir, "out"), "line_no", partitions=3)
-    written = spark.read.text(os.path.join(out_dir, "out"))
-    assert sorted(r.value for r in written.collect()) == sorted(lines[i - 1] for i in range(100, 1001, 100))
+    write_line_files(sample.repartition(3), os.path.join(out_dir, "out"), ["line_no"])
+    assert written_files(os.path.join(out_dir, "out")) == [[lines[i - 1] for i in range(100, 1001, 100)]]
 
 
 def test_validation_reasons(spark):
@@ -236,15 +245,9 @@ def test_sorted_files_written_in_order(spark, out_dir):
     parsed = line_ops.parse_lines(df)
     tagged = line_ops.sorted_valid_lines(parsed)
     out = os.path.join(out_dir, "sorted")
-    from sessionlytics.sources.exports import write_sorted_line_files
-
-    write_sorted_line_files(tagged, out, ["visitStartTime", "line"])
-    folder = [d for d in os.listdir(out) if d.startswith("path=f")][0]
-    parts = sorted(p for p in os.listdir(os.path.join(out, folder)) if p.startswith("part-"))
-    text = []
-    for p in parts:
-        with open(os.path.join(out, folder, p), encoding="utf-8") as f:
-            text += f.read().splitlines()
+    write_line_files(tagged, out, ["visitStartTime", "line"])
+    text, other = written_files(out)
     assert text == [line for _, line in sorted(zip(starts, lines))]
+    assert other == [export_line(9, MIDNIGHT)]
     positions = line_ops.sort_by_start_time(parsed, tagged).where("path like 'f/%'").orderBy("position")
     assert [r.line for r in positions.collect()] == text

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import fields, timekeys
@@ -30,8 +31,9 @@ def test_two_objects_in_one_record_are_rejected(spark):
 def test_start_time_out_of_range_is_skipped(spark):
     far = '{"visitStartTime": 99999999999999}'
     messages = _messages(spark, [ONE, far])
-    assert sessions.parse_session_messages(messages).count() == 1
-    assert messages.agg(sessions.count_invalid(messages)).first()[0] == 1
+    skipped = Observation("out_of_range")
+    assert sessions.parse_session_messages(messages, skipped=skipped).count() == 1
+    assert skipped.get["n"] == 1
     parsed = lines.parse_lines(spark.createDataFrame([("f", 1, far)], "path string, line_no long, line string"))
     assert lines.session_messages(parsed).first()["timestamp"] is None
     keys = spark.createDataFrame([(99999999999999,), (1730000000000,)], "s long").select(timekeys.local_seconds("s").alias("k"))

@@ -9,6 +9,7 @@ import random
 import sqlite3
 import time
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sessionlytics.operators.ordering import with_position
@@ -82,7 +83,9 @@ def test_bad_messages_are_skipped(spark):
     parsed = live.parse_session_messages(df).orderBy("offset").collect()
     assert [r.offset for r in parsed] == [0, 3, 4]
     assert parsed[2].visitorId is None
-    assert df.agg(live.count_invalid(df)).first()[0] == 5
+    skipped = Observation("bad_messages")
+    assert live.parse_session_messages(df, skipped=skipped).count() == 3
+    assert skipped.get["n"] == 5
 
 
 def test_encode_counts(spark):
@@ -215,11 +218,23 @@ def test_skipped_messages_are_counted(spark, out_dir):
 
     odd = os.path.join(data_root(), "odd")
     stream = live_jobs.stored_topic_stream(spark, odd, "session_messages")
-    query = visits_per_minute_stream(stream, f"{out_dir}/ck", f"{out_dir}/changes")
+    metrics = visits_per_minute_stream(stream, f"{out_dir}/ck", f"{out_dir}/changes")
     messages = live_jobs.read_topic_table(spark, odd, "session_messages")
-    invalid = messages.agg(live.count_invalid(messages)).first()[0]
+    invalid = messages.count() - live.parse_session_messages(messages).count()
     assert invalid > 0
-    assert live_jobs.observed_total(query, "skipped") == invalid
+    assert live_jobs.observed_total(metrics, "skipped") == invalid
+
+
+def test_skipped_total_covers_all_micro_batches(spark, out_dir):
+    from sessionlytics.plans.live import observed_total, run_until_caught_up
+
+    src = os.path.join(out_dir, "in")
+    # Made-up messages, one file and so one micro-batch for each; all are bad.
+    rows = [(None, b"{broken", "topic1", 0, i, None, 0) for i in range(104)]
+    spark.createDataFrame(rows, TOPIC_MESSAGES).repartition(104, "offset").write.option("maxRecordsPerFile", 1).parquet(src)
+    stream = live.topic_stream(spark, "topic1", "parquet", {"path": src, "maxFilesPerTrigger": "1"}, TOPIC_MESSAGES)
+    writer = live.parse_session_messages(stream, skipped="skipped").writeStream.format("noop")
+    assert observed_total(run_until_caught_up(writer, f"{out_dir}/ck"), "skipped") == 104
 
 
 def test_compaction_removes_only_its_own_folders(spark, out_dir):
