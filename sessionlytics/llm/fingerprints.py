@@ -102,7 +102,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     beginning of the next document, and how alike these and the next one's are.
     """
     docs = common.documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(add_signature(docs, F.col("text"), "signature"), ["text", "signature"])
+    # Finding the next document reads the rows several times, so fingerprints come after it.
+    docs = with_next(docs, ["text"])
+    docs = add_signature(docs, F.col("text"), "signature")
+    docs = add_signature(docs, F.col("next.text"), "next_signature")
     length = F.length("text")
     cut = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - cut), F.substring("next.text", F.lit(1), cut))
@@ -112,5 +115,5 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         _as_text(F.col("signature")).alias("fingerprint"), _as_text(F.col("edited_signature")).alias("edited_fingerprint"),
         likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
-        likeness(F.col("signature"), F.col("next.signature")).alias("near_next"),
+        likeness(F.col("signature"), F.col("next_signature")).alias("near_next"),
     )
