@@ -2,10 +2,15 @@
 another order.
 
 The k-mers of a text are its runs of words, each numbered by how often it has
-occurred before, so repeats count. The ones with the smallest hashes are selected
-and put back into text order, and each run of neighbours among them is hashed to
-one value. Texts that are few edits apart share most values; moved or replaced
-passages change those that span them.
+occurred before, so repeats count. A fingerprint has one value for each of several
+hash orders: the k-mers that come first in that order, put back into text order and
+hashed together. Two texts agree in a value if they share these k-mers and hold them
+in the same order, so both replaced and moved passages lower their likeness.
+
+The orders are dealt in rounds. In each round a k-mer enters one order, and after all
+rounds it has been in each order once; an order ranks k-mers by round, then by hash.
+Every ranking of a text's k-mers is as likely as any other, as with a separate hash
+function for each order, but the first ones of all orders are known after a few rounds.
 """
 
 from __future__ import annotations
@@ -15,59 +20,105 @@ from pyspark.sql import functions as F
 
 from sessionlytics.functions.columns import evaluate_once
 from sessionlytics.llm import common
-from sessionlytics.llm.text_columns import PLACE_BITS, hash_part, hashed, let, place, placed, windows, words
+from sessionlytics.llm.text_columns import hashed, let, places_by_hash, windows, words
 
-# Words in a k-mer, selected k-mers, and neighbours hashed together.
+# Words in a k-mer, hash orders, and k-mers taken from each order. A prime number of
+# orders lets a start and a stride lead each k-mer through all of them.
 KMER_WORDS = 2
-SELECTED = 64
+ORDERS = 67
 TUPLE = 2
+# K-mers that each order gets on average before its first ones are looked for.
+ENOUGH = 16
+# Bits of a ranked k-mer below its order, and of these the ones below its round.
+ORDER_BITS, ROUND_BITS = 56, 49
 # Ranges of ids for each shuffle partition when documents are put in order.
 RANGES = 4
 
 
-def _numbered(keys: Column) -> Column:
-    """K-mers with their occurrence number hashed in; texts in which none repeats
-    need no numbers.
+def _numbered(keys: str) -> Column:
+    """K-mers in text order with their occurrence number hashed in; texts in which
+    none repeats need no search for these.
     """
+    items = F.col(keys)
 
-    def runs(s: Column) -> Column:
-        def starts(x: Column, j: Column) -> Column:
-            return ~hash_part(F.get(s, j - 1)).eqNullSafe(hash_part(x))
+    def occurrences(s: Column) -> Column:
+        """For each place, in order, the place and the number in one long."""
 
-        firsts = F.transform(F.filter(F.transform(s, lambda x, j: F.when(starts(x, j), j)), lambda j: j.isNotNull()), lambda j: j)
-        return let(firsts, lambda f: F.flatten(F.transform(f, lambda a, r: F.transform(
+        def begins(p: Column, j: Column) -> Column:
+            return ~F.get(items, F.get(s, j - 1)).eqNullSafe(F.get(items, p))
+
+        firsts = F.filter(F.transform(s, lambda p, j: F.when(begins(p, j), j)), lambda j: j.isNotNull())
+        runs = let(firsts, lambda f: F.flatten(F.transform(f, lambda a, r: F.transform(
             F.slice(s, a + 1, F.coalesce(F.get(f, r + 1), F.size(s)) - a),
-            lambda x, n: F.xxhash64(hash_part(x), n).bitwiseAND(-(1 << PLACE_BITS)).bitwiseOR(place(x)),
+            lambda p, n: F.shiftleft(p.cast("long"), 32).bitwiseOR(n.cast("long")),
         ))))
+        return F.sort_array(runs)
+
+    plain = F.transform(items, lambda k: F.xxhash64(k, F.lit(0)))
+    numbered = F.zip_with(items, let(places_by_hash(keys), occurrences), lambda k, o: F.xxhash64(k, o.bitwiseAND((1 << 32) - 1).cast("int")))
+    return F.when(F.size(F.array_distinct(items)) == F.size(items), plain).otherwise(numbered)
+
+
+def _ranked(items: Column, rounds: Column) -> Column:
+    """Each item's order, round and hash in one number, for the first ``rounds``."""
+
+    def rank(x: Column, t: Column) -> Column:
+        start, stride = F.pmod(x, F.lit(ORDERS)), F.pmod(F.shiftright(x, 20), F.lit(ORDERS - 1)) + 1
+        order = F.coalesce((start + stride * t) % ORDERS, F.lit(0).cast("long"))
+        value = F.xxhash64(x, t).bitwiseAND((1 << ROUND_BITS) - 1)
+        return F.shiftleft(order, ORDER_BITS).bitwiseOR(F.shiftleft(t.cast("long"), ROUND_BITS)).bitwiseOR(value)
+
+    return F.flatten(F.transform(items, lambda x: F.transform(F.sequence(F.lit(0), rounds - 1), lambda t: rank(x, t))))
+
+
+def _first_of_orders(ranked: str) -> Column:
+    """The first TUPLE numbers of each order, from sorted ones."""
+
+    def first(x: Column, i: Column) -> Column:
+        return ~F.shiftright(F.get(ranked, i - TUPLE), ORDER_BITS).eqNullSafe(F.shiftright(x, ORDER_BITS))
 
-    plain = F.transform(keys, lambda k, i: F.xxhash64(F.shiftright(k, PLACE_BITS), F.lit(0)).bitwiseAND(-(1 << PLACE_BITS)).bitwiseOR(i.cast("long")))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), plain).otherwise(let(F.sort_array(placed(keys)), runs))
+    return F.filter(ranked, first)
 
 
 def add_signature(docs: DataFrame, text: Column, name: str) -> DataFrame:
-    """``docs`` with the fingerprint of ``text`` as an array of longs. A text of one
-    word has one value; null and blank texts have none.
+    """``docs`` with the fingerprint of ``text`` as an array of ORDERS longs. Null and
+    blank texts have an empty one.
     """
     docs = evaluate_once(docs, _h=hashed(words(text)))
     kmers = F.when(F.size("_h") < KMER_WORDS, F.col("_h")).otherwise(windows("_h", KMER_WORDS))
     docs = evaluate_once(docs, _k=kmers)
-    smallest = F.slice(F.sort_array(_numbered(F.col("_k"))), 1, SELECTED)
-    in_order = F.sort_array(F.transform(smallest, lambda x: F.shiftleft(place(x), 64 - PLACE_BITS - 1).bitwiseOR(F.shiftrightunsigned(x, PLACE_BITS + 1))))
-    docs = evaluate_once(docs, _s=F.transform(in_order, lambda x: x.bitwiseAND((1 << (63 - PLACE_BITS)) - 1)))
-    values = F.when(F.size("_s") < TUPLE, F.col("_s")).otherwise(windows("_s", TUPLE))
-    return evaluate_once(docs, **{name: F.array_distinct(values)}).drop("_h", "_k", "_s")
+    docs = evaluate_once(docs, _n=_numbered("_k"), _l=F.least(F.size("_k"), F.lit(TUPLE)))
+    few = F.least(F.lit(ORDERS), F.ceil(F.lit(ENOUGH * ORDERS) / F.greatest(F.size("_n"), F.lit(1)))).cast("int")
+    docs = evaluate_once(docs, _r=_ranked(F.col("_n"), few))
+    docs = evaluate_once(docs, _s=F.sort_array("_r"))
+    docs = evaluate_once(docs, _f=_first_of_orders("_s"))
+    # Where an order is still short of k-mers, all rounds are needed.
+    short = F.size("_f") < F.col("_l") * ORDERS
+    docs = evaluate_once(docs, _all=F.when(short, _ranked(F.col("_n"), F.lit(ORDERS))))
+    docs = evaluate_once(docs, _sorted=F.sort_array("_all"))
+    first = F.when(short, _first_of_orders("_sorted")).otherwise(F.col("_f"))
+    # An intersection keeps the order of its first array, here that of the text.
+    docs = evaluate_once(docs, _t=F.array_intersect(F.coalesce("_all", "_r"), first))
+    docs = evaluate_once(docs, _o=F.sort_array(F.transform("_t", lambda x, i: F.shiftright(x, ORDER_BITS) * (ORDERS * TUPLE) + i)))
+
+    def value(k: Column) -> Column:
+        return F.xxhash64(*[F.get("_t", (F.get("_o", k * F.col("_l") + F.least(F.lit(j), F.col("_l") - 1)) % (ORDERS * TUPLE)).cast("int")) for j in range(TUPLE)])
+
+    values = F.when(F.size("_t") > 0, F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), value)).otherwise(F.array().cast("array<bigint>"))
+    return evaluate_once(docs, **{name: values}).drop("_h", "_k", "_n", "_l", "_r", "_s", "_f", "_all", "_sorted", "_t", "_o")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of values that two fingerprints have in common, 0 to 1; two empty ones
-    are alike.
+    """Share of orders in which two fingerprints agree, 0 to 1; two empty ones are
+    alike.
     """
-    union = F.size(F.array_union(a, b))
-    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
+    longer = F.greatest(F.size(a), F.size(b))
+    agree = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return F.when(longer == 0, 1.0).otherwise(agree / longer)
 
 
 def _as_text(signature: Column) -> Column:
-    return F.array_join(F.transform(signature, lambda v: F.hex(v)), "")
+    return F.array_join(F.transform(signature, lambda v: F.lpad(F.hex(v), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:

@@ -53,3 +53,20 @@ def let(value: Column, use) -> Column:
     item of an array.
     """
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
+def places_by_hash(hashes: str) -> Column:
+    """Places of the items of the array column ``hashes``, ordered by hash and then
+    by place, so equal items are neighbours.
+
+    A hash's upper bits and its place share one number where this is exact: all
+    places fit, and no two hashes differ in their lower bits only. Numbers sort much
+    faster than the pairs that other texts need.
+    """
+    low = (1 << PLACE_BITS) - 1
+    keys = F.col(hashes)
+    upper = F.transform(keys, lambda h: h.bitwiseAND(~low))
+    exact = (F.size(keys) <= low + 1) & (F.size(F.array_distinct(upper)) == F.size(F.array_distinct(keys)))
+    packed = F.sort_array(F.transform(keys, lambda h, i: h.bitwiseAND(~low).bitwiseOR(i.cast("long"))))
+    pairs = F.sort_array(F.transform(keys, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+    return F.when(exact, F.transform(packed, lambda x: x.bitwiseAND(low).cast("int"))).otherwise(F.transform(pairs, lambda x: x["place"]))
