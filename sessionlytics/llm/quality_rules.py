@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sessionlytics.functions.columns import evaluate_once
 from sessionlytics.llm import common
-from sessionlytics.llm.text_columns import WHITE_SPACE, hash_part, hashed, let, place, placed, windows, words
+from sessionlytics.llm.text_columns import WHITE_SPACE, hashed, let, places_by_hash, windows, words
 
 # Labelled documents that the rules are learned from, thresholds tried for each
 # statistic, conditions in a rule, rules, and the precision that a rule must have.
@@ -48,13 +48,13 @@ def _repeated_words(keys: str, size: int) -> Column:
     one before it didn't reach.
     """
 
-    def places(s: Column) -> Column:
-        def repeated(x: Column, j: Column) -> Column:
-            return hash_part(F.get(s, j - 1)).eqNullSafe(hash_part(x)) | hash_part(F.get(s, j + 1)).eqNullSafe(hash_part(x))
+    def repeated(s: Column) -> Column:
+        def same(p: Column, j: Column) -> Column:
+            return F.get(keys, F.get(s, j)).eqNullSafe(F.get(keys, p))
 
-        return F.sort_array(F.transform(F.filter(s, repeated), lambda x: place(x).cast("int")))
+        return F.sort_array(F.filter(s, lambda p, j: same(p, j - 1) | same(p, j + 1)))
 
-    found = let(F.sort_array(placed(F.col(keys))), places)
+    found = let(places_by_hash(keys), repeated)
     start = F.struct(F.lit(-size).alias("last"), F.lit(0).alias("n"))
     covered = F.aggregate(
         found, start, lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(size), i - a["last"])).alias("n")), lambda a: a["n"]

@@ -28,26 +28,10 @@ def windows(hashes: str, size: int) -> Column:
     return F.when(F.size(hashes) >= size, run).otherwise(F.array().cast("array<bigint>"))
 
 
-# Bits of a placed hash that hold its place in the text; the rest are of the hash.
+# Bits of a packed number that hold a place in the text; the rest are of the hash.
 PLACE_BITS = 22
 
 
-def placed(hashes: Column) -> Column:
-    """Hashes with their places in one number each, so they sort as plain longs.
-    There are places for four million words.
-    """
-    low = (1 << PLACE_BITS) - 1
-    return F.transform(hashes, lambda h, i: h.bitwiseAND(~low).bitwiseOR(i.cast("long")))
-
-
-def place(x: Column) -> Column:
-    return x.bitwiseAND((1 << PLACE_BITS) - 1)
-
-
-def hash_part(x: Column) -> Column:
-    return F.shiftright(x, PLACE_BITS)
-
-
 def let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, though ``use`` reads it for each
     item of an array.
