@@ -2,17 +2,19 @@
 
 Only some documents carry a domain label. A naive Bayes model trained on these
 gives every document a share in each domain, so a text in two languages counts in
-both. Projected gradient descent then fits a rate for each document, how often it
-is to be read: the expected number of tokens in each domain meets its target, and
-no rate falls below a given least one.
-
-Rates are not stored between steps. A step lowers a document's rate by its shares
-times one number for each domain, so the steps so far give its rate. Each step
-is one sum over the corpus that returns a number for each domain.
+both. Each document then gets a rate, how often it is to be read: the expected number
+of tokens in each domain meets its target, no rate falls below a given least one, and
+rates are otherwise as equal as they can be.
+
+Such rates follow from one number for each domain, its pull: a document's rate is
+lowered by its shares times the pulls. Newton's method finds the pulls, so a domain
+needs no more steps for being small. Each step is one sum over the corpus that returns
+a small table for the domains.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlytics.functions.columns import evaluate_once
 from sessionlytics.llm import common
 from sessionlytics.llm.quality_classifier import WEIGHTS, ngram_sets
 
 # Labelled documents that the domain model is trained on.
 MAX_LABELLED = 5_000
-# Steps at most, and the relative distance from the targets that ends them.
-STEPS, NEAR = 60, 0.002
+# The relative distance from the targets that ends the search, and the sums over the
+# corpus after which targets count as out of reach.
+NEAR, MOST_SUMS = 0.002, 100
 
 
 @dataclass(frozen=True)
@@ -87,16 +91,67 @@ def domain_shares(text: Column, spark: SparkSession, model: DomainModel) -> Colu
     return F.arrow_udf(run, "array<double>")(text)
 
 
-def _rate(steps: list[list[float]], least: float) -> Column:
-    """Rate of a row after the steps: each one lowers it by shares times step."""
+def _free_rate(pulls: np.ndarray, least: float) -> Column:
+    """Rate of a row under the pulls, before the least rate is enforced."""
+    pulled = F.zip_with("shares", F.array(*[F.lit(float(p)) for p in pulls]), lambda a, b: a * b)
+    return F.lit(max(1.0, float(least))) - F.aggregate(pulled, F.lit(0.0), lambda a, x: a + x)
 
-    def lower(rate: Column, step: Column) -> Column:
-        change = F.aggregate(F.zip_with("shares", step, lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
-        return F.greatest(rate - change, F.lit(float(least)))
 
-    if not steps:
-        return F.lit(max(1.0, float(least)))
-    return F.aggregate(F.array(*[F.array(*map(F.lit, s)) for s in steps]), F.lit(max(1.0, float(least))), lower)
+def _find_pulls(weighed: DataFrame, size: int, weights: list[float] | None, power: float, least: float) -> np.ndarray:
+    """Pulls that bring the domains' totals to their targets. They minimize a convex
+    function whose slope is the distance from the targets.
+    """
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    share = [F.get("shares", F.lit(k)) for k in range(size)]
+    n, free, low = F.col("n_tokens"), F.col("_free"), F.lit(float(least))
+    sums = [F.sum(n * F.greatest(free, low) * s) for s in share]
+    sums += [F.sum(F.when(free >= low, n * share[i] * share[j])) for i, j in pairs]
+    sums.append(F.sum(n * F.when(free >= low, free * free / 2).otherwise(low * free - low * low / 2)))
+
+    def measure(pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        found = [x or 0.0 for x in evaluate_once(weighed, _free=_free_rate(pulls, least)).agg(*sums).first()]
+        bend = np.zeros((size, size))
+        for (i, j), x in zip(pairs, found[size:-1], strict=True):
+            bend[i, j] = bend[j, i] = x
+        return np.array(found[:size]), bend, found[-1]
+
+    pulls = np.zeros(size)
+    now, bend, height = measure(pulls)
+    present = now / max(1.0, least)
+    if present.sum() <= 0:
+        return pulls
+    goal = np.array(weights, float) if weights else present**power * (present > 0)
+    goal = goal / goal.sum()
+    fixed = present.sum() if least == 0 else None  # with a least rate, the total may grow
+    asked = goal > 0
+
+    def distance(now: np.ndarray) -> float:
+        return np.abs(now[asked] / ((fixed or now.sum()) * goal[asked]) - 1).max()
+
+    used = 1
+    while distance(now) > NEAR and used < MOST_SUMS:
+        system = np.zeros((size + 1, size + 1))
+        system[:size, :size] = bend + np.diag(1e-6 * present + 1e-12 * present.sum())
+        slope = now - (fixed or 0.0) * goal
+        if fixed is None:  # pulls then balance over the targets, which leaves the total open
+            system[size, :size] = system[:size, size] = goal * present.sum()
+        else:
+            system[size, size] = 1.0
+        step = np.linalg.solve(system, np.append(slope, 0.0))[:size]
+        length = 1.0
+        while used < MOST_SUMS:
+            used += 1
+            tried = measure(pulls + length * step)
+            change = tried[2] - height + (fixed or 0.0) * length * (goal @ step)
+            if change <= -1e-4 * length * (slope @ step) + 1e-12 * abs(height):
+                break
+            length /= 2
+        pulls = pulls + length * step
+        now, bend, height = tried
+    if distance(now) > NEAR:
+        shares = (now / now.sum()).round(6).tolist()
+        warnings.warn(f"no rates bring the domains to the shares {goal.round(6).tolist()}; reached {shares}", stacklevel=3)
+    return pulls
 
 
 def fit_rates(weighed: DataFrame, weights: list[float] | None = None, power: float = 0.5, least: float = 0.0) -> DataFrame:
@@ -104,26 +159,15 @@ def fit_rates(weighed: DataFrame, weights: list[float] | None = None, power: flo
 
     Targets are ``weights``, or the domains' present shares to the ``power``, which
     lifts small domains. The total stays as it is when ``least`` is 0. Otherwise it
-    grows to where no domain has to shrink below ``least`` times its present size.
-    A corpus without tokens has rates of 1.
+    grows as far as the targets need when no rate is below ``least``. Targets that no
+    rates can meet cause a warning with the shares reached. A corpus without tokens
+    has rates of 1, or ``least`` if that is more.
     """
-    size = weighed.agg(F.max(F.size("shares"))).first()[0]
-    sums = [F.sum(F.col("rate") * F.col("n_tokens") * F.get("shares", F.lit(k))) for k in range(size or 0)]
-
-    def totals(steps: list[list[float]]) -> np.ndarray:
-        return np.array([x or 0.0 for x in weighed.withColumn("rate", _rate(steps, least)).agg(*sums).first()])
-
-    steps: list[list[float]] = []
-    present = totals(steps) if size else np.zeros(0)
-    if present.sum() > 0:
-        goal = np.array(weights, float) if weights else (present / present.sum()) ** power
-        goal = np.maximum(goal / goal.sum(), 1e-9)
-        goal = goal * (present.sum() if least == 0 else least * (present / goal).max())
-        length, now = 1 / (present / goal).max(), present
-        while len(steps) < STEPS and np.abs(now / goal - 1).max() > NEAR:
-            steps.append((length * (now - goal) / goal).tolist())
-            now = totals(steps)
-    return weighed.withColumn("rate", _rate(steps, least))
+    size = weighed.agg(F.max(F.size("shares"))).first()[0] or 0
+    if not size:
+        return weighed.withColumn("rate", F.lit(max(1.0, float(least))))
+    pulls = _find_pulls(weighed, size, weights, power, least)
+    return weighed.withColumn("rate", F.greatest(_free_rate(pulls, least), F.lit(float(least))))
 
 
 def mixing_rates(
