@@ -171,25 +171,32 @@ def fit_rates(weighed: DataFrame, weights: list[float] | None = None, power: flo
 
 
 def mixing_rates(
-    docs: DataFrame, marks: DataFrame, domain_col: str = "lang", power: float = 0.5, least: float = 0.0
+    docs: DataFrame, marks: DataFrame, domain_col: str = "lang", power: float = 0.5, least: float = 0.0,
+    weights: dict[str, float] | None = None,
 ) -> DataFrame:
     """``docs`` with ``shares`` (in each domain, by name's order), ``n_tokens`` (words)
     and ``rate``. Null and empty texts have no tokens. Columns of these names are
-    replaced.
+    replaced. Targets are ``weights`` by domain name, where a domain not named has
+    none, or else the present shares to the ``power``.
     """
     model = fit_domains(docs, marks, domain_col)
+    if unknown := set(weights or {}) - set(model.names):
+        raise ValueError(f"no labelled documents in {sorted(unknown)}; domains are {model.names}")
+    targets = [weights.get(name, 0.0) for name in model.names] if weights else None
     words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]+"), lambda w: w != ""))
     shares = domain_shares(F.col("text"), docs.sparkSession, model)
     weighed = common.stored(docs.withColumn("n_tokens", words.cast("long")).withColumn("shares", shares), "mixing-shares")
-    return fit_rates(weighed, power=power, least=least)
+    return fit_rates(weighed, targets, power, least)
 
 
-def repeat_by_rate(docs: DataFrame, marks: DataFrame, domain_col: str = "lang", power: float = 0.5) -> DataFrame:
+def repeat_by_rate(
+    docs: DataFrame, marks: DataFrame, domain_col: str = "lang", power: float = 0.5, weights: dict[str, float] | None = None
+) -> DataFrame:
     """Each document as often as its rate says, at least once. The fraction of a rate
     is the chance of one more copy, drawn from the id and the text's hash. Rows
-    keep their columns.
+    keep their columns. Targets are as in ``mixing_rates``.
     """
-    rated = mixing_rates(docs.select(F.struct("*").alias("row"), "doc_id", "text", domain_col), marks, domain_col, power, 1.0)
+    rated = mixing_rates(docs.select(F.struct("*").alias("row"), "doc_id", "text", domain_col), marks, domain_col, power, 1.0, weights)
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     copies = F.greatest(F.floor(F.col("rate") + draw).cast("int"), F.lit(1))
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
