@@ -43,9 +43,9 @@ SEEN = 8
 # Letters of words that are compared many at a time; longer ones are compared singly.
 COMPARED_LETTERS = 24
 # Pairs compared at once, and rows of lists held at once.
-PAIRS, ROWS = 1 << 20, 1 << 17
+PAIRS, ROWS = 1 << 18, 1 << 17
 # Characters of text whose words a task counts before it passes them on.
-COUNTED_CHARACTERS = 1 << 25
+COUNTED_CHARACTERS = 1 << 24
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = 7, least_count: int = 2) -> DataFrame:
