@@ -75,3 +75,23 @@ def positions_of(
     joined = join_small(tagged, offsets, cond, "inner")
     position = (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("long")
     return joined.select(*[F.col(f"`{c}`") for c in columns], position.alias(name))
+
+
+def carry_last(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """``df`` with each null of ``value`` replaced by the last known one before it, by
+    ``order`` within its ``group`` (a column without nulls), if there is any.
+
+    The rows are sorted over all partitions. A group that spans several takes the value
+    known at the end of the partitions before, of which there is one row each.
+    """
+    tagged = tag_sorted(df, [F.col(c) for c in (group, *order)])
+    known = F.last(value, ignorenulls=True).over(Window.partitionBy(PID, group).orderBy(IDX))
+    within = tagged.withColumn("_known", known)
+    end = F.max_by(F.struct(F.col(group).alias("group"), F.col("_known").alias("value")), IDX)
+    ends = within.groupBy(F.col(PID).alias("_pos_part")).agg(end.alias("_end"))
+    earlier = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
+    last_known = F.last(F.when(F.col("_end.value").isNotNull(), F.col("_end")), ignorenulls=True).over(earlier)
+    carried = ends.select("_pos_part", last_known.alias("_carried"))
+    joined = join_small(within, carried, F.col(PID) == F.col("_pos_part"))
+    before = F.when(F.col("_carried.group") == F.col(group), F.col("_carried.value"))
+    return joined.withColumn(value, F.coalesce("_known", before)).select(*[F.col(f"`{c}`") for c in df.columns])

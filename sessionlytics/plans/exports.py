@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlytics.functions.fields import hit_count
 from sessionlytics.functions.timekeys import PACIFIC, on_local_days
 from sessionlytics.operators import lines as line_ops
 from sessionlytics.operators import referrals, reports
@@ -23,6 +24,7 @@ from sessionlytics.operators.sessions import session_facts
 from sessionlytics.plans.reports import FIRST_DAY, LAST_DAY, REPORT_DAY, read_table
 from sessionlytics.sources import reports as report_files
 from sessionlytics.sources.exports import write_line_files
+from sessionlytics.sources.session_table import SessionTable
 from sessionlytics.sources.workdir import new_run_dir, path_exists, reliable_checkpoint, stored
 
 log = logging.getLogger(__name__)
@@ -96,6 +98,26 @@ def validate_session_lines(spark, tables_dir, out_root=None):
     return spark.read.parquet(root)
 
 
+def sessions_per_stored_day(table: SessionTable) -> DataFrame:
+    """``day, sessions, late, hits`` of each day in the table; late sessions come from files
+    dated after their day.
+    """
+    late = F.count_if(line_ops.file_day(F.col("path")) > F.col("day"))
+    return table.read().groupBy("day").agg(
+        F.count(F.lit(1)).alias("sessions"), late.alias("late"), F.sum(hit_count()).alias("hits")
+    )
+
+
+def load_session_table(spark, tables_dir, out_root=None, first_stop="20241102"):
+    """The load job, run twice: files dated up to ``first_stop``, then all files, of which
+    it takes the new ones. Returns the number of sessions, late ones and hits per day.
+    """
+    table = SessionTable(spark, out_root or new_run_dir(spark, "session-table"))
+    for stop in (first_stop, "99999999"):
+        table.load(line_ops.select_files(session_lines(spark, tables_dir), "00000000", stop))
+    return sessions_per_stored_day(table)
+
+
 def sort_sessions_by_time(spark, tables_dir, out_root=None):
     """Valid lines of every file ordered by visit start time; also written as
     one sorted text file per input file. The number of lines left out is

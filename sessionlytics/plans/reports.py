@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import timekeys
-from sessionlytics.operators import referrals, reports, sessions
+from sessionlytics.operators import journeys, referrals, reports, sessions
 from sessionlytics.operators.ordering import with_position
 from sessionlytics.sources import reports as report_files
 from sessionlytics.sources.workdir import new_run_dir
@@ -215,6 +215,22 @@ def bounce_rate_per_day(spark, tables_dir):
     return reports.bounce_rate_per_day(web_sessions(spark, tables_dir))
 
 
+def order_attribution(spark, tables_dir):
+    return journeys.order_attribution(web_sessions(spark, tables_dir))
+
+
+def checkout_funnel_per_day(spark, tables_dir):
+    return journeys.checkout_funnel_per_day(web_sessions(spark, tables_dir))
+
+
+def visitor_retention(spark, tables_dir):
+    return journeys.visitor_retention(web_sessions(spark, tables_dir))
+
+
+def related_pages(spark, tables_dir, k=10):
+    return journeys.related_pages(web_sessions(spark, tables_dir), k)
+
+
 def report_csv_sink(spark, tables_dir, out_root=None, stop_date=LAST_DAY, overwrite=False):
     """Write page_hits_per_day as ``popular_page<stop_date>/`` and read it back."""
     root = out_root or new_run_dir(spark, "reports")
