@@ -3,6 +3,7 @@
 
     spark-submit --py-files sessionlytics.zip sessionlytics/cli.py \
         reports --config etl_config.json --out /data/reports
+    ... sessionlytics/cli.py load --folder /data/exports --table /data/sessions
     ... sessionlytics/cli.py live --brokers host:9092 --state /shared/live
     ... sessionlytics/cli.py publish --folder /data/exports \
         --start-date 20241027 --stop-date 20241109 --brokers host:9092
@@ -11,7 +12,8 @@
 ``reports`` reads the daily export files of a folder. Its JSON config holds
 ``start_date`` and ``stop_date`` (``yyyyMMdd``), ``daily`` and ``monthly``
 (whether to run the daily job for ``stop_date`` and the range job), and
-``folder`` (the export folder); command-line flags override the file.
+``folder`` (the export folder); command-line flags override the file. ``load`` adds the
+files of the folder that are new to a session table.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from sessionlytics.functions.timekeys import PACIFIC
 from sessionlytics.operators import lines as line_ops
 from sessionlytics.plans import exports, live
 from sessionlytics.sources.exports import export_files_in_range, read_export_files
+from sessionlytics.sources.session_table import SessionTable
 from sessionlytics.streaming import serving
 from sessionlytics.streaming import sessions as stream_ops
 
@@ -66,6 +69,13 @@ def run_reports(spark: SparkSession, args) -> None:
         ).show(truncate=False)
 
 
+def run_load(spark: SparkSession, args) -> None:
+    """Add the export files that are not loaded yet to the session table."""
+    table = SessionTable(spark, args.table, args.tz)
+    paths = export_files_in_range(spark, args.folder, args.start_date, args.stop_date)
+    table.load(read_export_files(spark, table.new_files(paths)))
+
+
 def _source(spark: SparkSession, args, topic: str):
     """The topic as a stream: Kafka, or a folder of stored messages with
     Kafka's columns (``--source-format parquet --source-path ...``).
@@ -91,7 +101,13 @@ def _run(writer, args):
     if args.once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    query.awaitTermination()
+    reported, running = -1, True
+    while running:
+        running = not query.awaitTermination(5)
+        for batch in query.recentProgress:
+            if batch["batchId"] > reported and "skipped" in batch["observedMetrics"]:
+                reported = batch["batchId"]
+                log.info("batch %d: skipped %d bad messages", reported, batch["observedMetrics"]["skipped"]["n"])
     return query
 
 
@@ -154,8 +170,10 @@ def run_serve(spark: SparkSession, args) -> None:
     database = serving.Database.from_file(args.database) if args.database else None
 
     def upsert(batch, batch_id):
-        rows = serving.decode_counts(batch)
+        skipped = Observation(f"skipped_{batch_id}")
+        rows = serving.decode_counts(batch, skipped=skipped)
         table.write_batch(rows, batch_id)
+        log.info("batch %d: skipped %d bad messages", batch_id, int(skipped.get["n"]))
         if database:
             database.upsert(rows)
 
@@ -178,6 +196,14 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--tz", default=PACIFIC)
     r.set_defaults(run=run_reports)
 
+    ld = sub.add_parser("load", help="add new export files to the session table")
+    ld.add_argument("--folder", required=True)
+    ld.add_argument("--table", required=True, help="shared folder of the session table")
+    ld.add_argument("--start-date", dest="start_date", default="00000000")
+    ld.add_argument("--stop-date", dest="stop_date", default="99999999")
+    ld.add_argument("--tz", default=PACIFIC)
+    ld.set_defaults(run=run_load)
+
     def stream_options(sp):
         sp.add_argument("--brokers", help="Kafka bootstrap servers")
         sp.add_argument("--source-format", dest="source_format", default="kafka")

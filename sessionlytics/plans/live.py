@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sessionlytics.functions.timekeys import PACIFIC, bucket, local_seconds
 from sessionlytics.plans.reports import read_table
 from sessionlytics.sources.workdir import is_folder, new_run_dir, stored
-from sessionlytics.streaming import serving
+from sessionlytics.streaming import audience, serving
 from sessionlytics.streaming import sessions as live
 
 log = logging.getLogger(__name__)
@@ -156,6 +156,43 @@ def stream_visitors_per_minute_approx(spark, tables_dir, out_root=None):
     return latest_in_changelog(spark, f"{root}/changes", "begin", "visitors")
 
 
+def live_new_and_returning_visits(spark, tables_dir, out_root=None):
+    """The live audience job: per window, visits of visitors whom the stored sessions know
+    from an earlier visit, and visits of others: ``begin, new_visits, returning_visits``.
+
+    The sessions are reduced to each visitor's first visit once, when the job starts.
+    """
+    root = out_root or new_run_dir(spark, "audience")
+    history = stored(audience.first_visits(read_table(spark, tables_dir, "web_sessions")), "first-visits")
+    total = history.agg(F.sum("visits")).first()[0] or 0
+    parsed = live.parse_session_messages(stored_topic_stream(spark, tables_dir, "session_messages"), skipped="skipped")
+    counts = audience.new_and_returning_visits(audience.mark_returning(parsed, history, total))
+    writer = counts.writeStream.outputMode("update").foreachBatch(count_changelog_writer(f"{root}/changes"))
+    metrics = run_until_caught_up(writer, f"{root}/checkpoint")
+    log.info("skipped %d bad session messages", observed_total(metrics, "skipped"))
+    last = F.max_by(F.struct("new_visits", "returning_visits"), "batch").alias("last")
+    return spark.read.parquet(f"{root}/changes").groupBy("begin").agg(last).select("begin", "last.*")
+
+
+def unique_visits_stream(messages: DataFrame, checkpoint: str, changelog: str):
+    """Run the count of unique visits over a message stream until it has caught up, writing
+    changed windows to ``changelog``. Returns its observed metrics; ``skipped`` counts bad
+    messages.
+    """
+    parsed = live.parse_session_messages(messages, keep=("value",), skipped="skipped")
+    writer = audience.unique_visits(parsed).writeStream.outputMode("update").foreachBatch(count_changelog_writer(changelog))
+    return run_until_caught_up(writer, checkpoint)
+
+
+def live_unique_visits(spark, tables_dir, out_root=None):
+    """Visits per minute of a topic with resent messages, each counted once: ``begin, num``."""
+    root = out_root or new_run_dir(spark, "unique-visits")
+    stream = stored_topic_stream(spark, tables_dir, "session_messages")
+    metrics = unique_visits_stream(stream, f"{root}/checkpoint", f"{root}/changes")
+    log.info("skipped %d bad session messages", observed_total(metrics, "skipped"))
+    return latest_in_changelog(spark, f"{root}/changes", "begin", "num")
+
+
 def topic_sink(spark, tables_dir, out_root=None, sink_format="parquet", sink_options=None):
     """Publish changed per-minute counts as ``{"begin", "num"}`` messages
     keyed by begin to the count topic, with a checkpoint. Returns the last

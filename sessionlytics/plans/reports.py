@@ -195,8 +195,12 @@ def referral_nodes(spark, tables_dir, day=REPORT_DAY, k=5):
     return referrals.referral_nodes(web_sessions(spark, tables_dir), day, k)
 
 
-def referral_flow_document(spark, tables_dir, day=REPORT_DAY, k=5):
-    return referrals.referral_flow_document(web_sessions(spark, tables_dir), day, k)
+def referral_flow_document(spark, tables_dir, day=REPORT_DAY, k=5, out_root=None):
+    """The report day's flow document, also written as ``referral_path<day>.json``."""
+    document = referrals.referral_flow_document(web_sessions(spark, tables_dir), day, k)
+    root = out_root or new_run_dir(spark, "reports")
+    report_files.write_flow_json(document, root, day)
+    return report_files.read_flow_json(spark, root, day)
 
 
 def referral_links_per_day(spark, tables_dir, k=5):
@@ -252,15 +256,14 @@ def report_csv_scan(spark, tables_dir, out_root=None, stop_date=LAST_DAY, parts=
 
 def flow_json_sink(spark, tables_dir, day=REPORT_DAY, out_root=None):
     """Write the report day's flow document and read it back with its schema."""
-    root = out_root or new_run_dir(spark, "reports")
-    report_files.write_flow_json(referral_flow_document(spark, tables_dir, day), root, day)
-    return report_files.read_flow_json(spark, root, day)
+    return referral_flow_document(spark, tables_dir, day, out_root=out_root)
 
 
 def flow_json_scan(spark, tables_dir, day=REPORT_DAY, out_root=None):
-    """Write the flow document, read it back and return its links with the
-    positions of their nodes (``flow_nodes`` gives the node list itself).
+    """Write the flow document, read it back and return its links with the positions of
+    their nodes. The node list is written to ``<out_root>/referral_nodes<day>/`` as CSV.
     """
     root = out_root or new_run_dir(spark, "reports")
-    report_files.write_flow_json(referral_flow_document(spark, tables_dir, day), root, day)
-    return report_files.flow_links(report_files.read_flow_json(spark, root, day))
+    document = referral_flow_document(spark, tables_dir, day, out_root=root)
+    report_files.write_report_csv(report_files.flow_nodes(document), root, "referral_nodes", day)
+    return report_files.flow_links(document)

@@ -125,5 +125,6 @@ REPORT_SCHEMAS = {
     "country_dist": "time string, country string, count bigint",
     "average_visit_duration": "time string, duration double",
     "popular_page": "date string, pagePath string, count bigint",
+    "referral_nodes": "position bigint, name string",
     "top_popular_page": "date date, pagePath string, count bigint, rank bigint",
 }

@@ -28,11 +28,6 @@ CSV_OPTIONS = {
 }
 # Written empty strings are quoted (""), so they read back as empty, not null.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-# The reader would turn a quoted empty field into null like a bare one, so it
-# reads it as a private-use character and maps that back to "" afterwards.
-EMPTY_MARK = "\ue000"
-# Quoted values may span lines.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": EMPTY_MARK}
 
 
 def report_dir(root: str, name: str, stop_date: str) -> str:
@@ -80,11 +75,14 @@ def read_report_csv(
     be turned off to split files across tasks.
     """
     ddl = schema or REPORT_SCHEMAS[name]
-    options = {**CSV_READ_OPTIONS, "multiLine": "true" if multiline else "false"}
+    # The reader would turn a quoted empty field into null like a bare one, so it reads it
+    # as a random text, new in each call, and maps that back to "" afterwards.
+    empty = f"empty-{uuid.uuid4().hex}"
+    options = {**CSV_OPTIONS, "multiLine": "true" if multiline else "false", "emptyValue": empty}
     raw = spark.read.schema(ddl).options(**options).csv(report_dir(root, name, stop_date))
     return raw.select(
         *[
-            F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if f.dataType.typeName() == "string"
             else F.col(f.name)
             for f in raw.schema.fields

@@ -98,6 +98,17 @@ class SessionTable:
             return self.spark.createDataFrame([], "path string")
         return self.spark.read.schema(_FILES).option("basePath", f"{self.root}/files").parquet(*paths).select("path")
 
+    def new_files(self, paths: Sequence[str]) -> list[str]:
+        """Those of ``paths`` that are not loaded yet, so that old files need not be opened."""
+
+        def plain(path):  # one scheme, however many slashes follow it
+            return F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")
+
+        offered = self.spark.createDataFrame([(p,) for p in paths], "offered string")
+        loaded = self.loaded_files().select(plain("path").alias("loaded"))
+        new = offered.join(loaded, plain("offered") == F.col("loaded"), "left_anti")
+        return sorted(r["offered"] for r in new.collect())
+
     def load(self, lines: DataFrame) -> LoadSummary:
         """Add the sessions of the files in ``lines`` (path, line_no, line) that are not
         loaded yet. Without such a file the table stays as it is.

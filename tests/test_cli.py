@@ -8,6 +8,8 @@ import sqlite3
 
 from sessionlytics import cli
 from sessionlytics.sources import reports as report_files
+from sessionlytics.sources.exports import read_export_files
+from sessionlytics.sources.session_table import SessionTable
 from tests.test_files import MIDNIGHT, export_line, write_file
 
 
@@ -84,3 +86,16 @@ def test_publish_to_a_stored_topic(spark, out_dir):
     rows = spark.read.parquet(topic).collect()
     assert len(rows) == 3
     assert {bytes(r.value).decode("utf-8") for r in rows} == {export_line(i, MIDNIGHT + i) for i in range(3)}
+
+
+def test_load_takes_new_files_only(spark, out_dir, monkeypatch):
+    src, table = os.path.join(out_dir, "exports"), os.path.join(out_dir, "sessions")
+    os.makedirs(src)
+    opened = []
+    monkeypatch.setattr(cli, "read_export_files", lambda s, paths: (opened.append(len(paths)), read_export_files(s, paths))[1])
+    for day in ("20160803", "20160804"):
+        write_file(src, f"ga_sessions_{day}.json", [export_line(i, MIDNIGHT + i) for i in range(3)])
+        cli.main(["load", "--folder", src, "--table", table], spark=spark)
+    cli.main(["load", "--folder", src, "--table", table], spark=spark)
+    assert SessionTable(spark, table).read().count() == 6
+    assert opened == [1, 1, 0]

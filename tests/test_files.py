@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionlytics.operators import lines as line_ops
 from sessionlytics.operators import referrals
-from sessionlytics.plans import exports
+from sessionlytics.plans import exports, reports
 from sessionlytics.sources import reports as report_files
 from sessionlytics.sources.exports import export_files_in_range, read_export_files, write_line_files
 from tests.sessions_fixture import session, sessions_df
@@ -251,3 +251,18 @@ def test_sorted_files_written_in_order(spark, out_dir):
     assert other == [export_line(9, MIDNIGHT)]
     positions = line_ops.sort_by_start_time(parsed, tagged).where("path like 'f/%'").orderBy("position")
     assert [r.line for r in positions.collect()] == text
+
+
+def test_any_text_survives_a_report_file(spark, out_dir):
+    texts = ["\ue000", "", None, "empty-", " ", '"', "a\nb", "\x00"]
+    report_files.write_report_csv(spark.createDataFrame([("d", t, 1) for t in texts], "date string, pagePath string, count long"), out_dir, "popular_page", "1")
+    found = [r["pagePath"] for r in report_files.read_report_csv(spark, out_dir, "popular_page", "1").collect()]
+    assert sorted(found, key=str) == sorted(texts, key=str)
+
+
+def test_flow_jobs_leave_their_files(spark, sf_small, out_dir):
+    document = reports.referral_flow_document(spark, sf_small, out_root=f"{out_dir}/a").first()
+    assert os.path.isfile(f"{out_dir}/a/referral_path{reports.REPORT_DAY}.json")
+    reports.flow_json_scan(spark, sf_small, out_root=f"{out_dir}/b").collect()
+    nodes = report_files.read_report_csv(spark, f"{out_dir}/b", "referral_nodes", reports.REPORT_DAY).orderBy("position")
+    assert [r["name"] for r in nodes.collect()] == [n["name"] for n in document["nodes"]]
