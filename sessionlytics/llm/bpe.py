@@ -13,11 +13,13 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,18 @@ from sessionlytics.llm.common import documents
 
 # The split pattern of byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces of text whose ids a worker remembers.
-REMEMBERED = 600_000
+# Bytes of pieces and ids that a worker remembers, with what Python adds to each piece.
+REMEMBERED_BYTES = 96 << 20
+PIECE_BYTES = 200
+# Pieces encoded, and bytes of text looked up, at once.
+NEW_PIECES = 4096
+TEXT_BYTES = 2 << 20
 
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Texts with white space at an end or more than one in a row, in Arrow's syntax.
+_SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_UNEVEN = f"^{_SPACE}|{_SPACE}{_SPACE}|{_SPACE}$"
 
 
 def pieces(text: str) -> list[str]:
@@ -45,6 +54,84 @@ def pieces(text: str) -> list[str]:
     return [first, *[" " + x for x in rest]]
 
 
+def _gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with the given starts and lengths, joined."""
+    first = np.cumsum(lengths) - lengths
+    return values[np.arange(int(lengths.sum())) + np.repeat(starts - first, lengths)]
+
+
+class PieceEncoder:
+    """Token ids of texts, put together from those of their pieces. ``encode`` gives the
+    ids of new pieces as bytes of unsigned 32-bit integers; they are remembered up to a
+    bound of bytes.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self.encode, self.known, self.size = encode, {}, 0
+
+    def _look_up(self, found: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, joined, and their number in each; ``found`` holds the texts'
+        pieces, ``counts`` of them in each.
+        """
+        coded = found.dictionary_encode()
+        distinct, known = coded.dictionary.to_pylist(), self.known
+        if self.size > REMEMBERED_BYTES:
+            known.clear()
+            self.size = 0
+        new = [p for p in distinct if p not in known]
+        for start in range(0, len(new), NEW_PIECES):
+            some = new[start : start + NEW_PIECES]
+            for piece, ids in zip(some, self.encode(some), strict=True):
+                known[piece] = ids
+                self.size += PIECE_BYTES + 4 * len(piece) + len(ids)
+        ids = [known[p] for p in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        at = coded.indices.to_numpy()
+        lengths = sizes[at]
+        joined = _gathered(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(sizes) - sizes)[at], lengths)
+        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)]]
+        return joined, np.diff(ends)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, joined, and their number in each. Null texts have none."""
+        texts = pc.fill_null(texts, "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+        parts, start = [], 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + TEXT_BYTES, "right")))
+            parts.append(self._some(texts.slice(start, end - start)))
+            start = end
+        if not parts:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+    def _some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Evenly spaced texts are cut at every space, outside Python; see pieces().
+        uneven = pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
+        words = pc.split_pattern(texts.filter(pa.array(~uneven)), " ")
+        n_words = pc.list_value_length(words).to_numpy().astype(np.int64)
+        spaces = np.ones(int(n_words.sum()), np.int8)
+        spaces[np.cumsum(n_words) - n_words] = 0
+        space = pa.DictionaryArray.from_arrays(pa.array(spaces), pa.array(["", " "])).cast(pa.string())
+        even_pieces = pc.binary_join_element_wise(space, words.flatten(), "")
+        others = [pieces(t) for t in texts.filter(pa.array(uneven)).to_pylist()]
+        n_others = np.array([len(x) for x in others], np.int64)
+        found = pa.concat_arrays([even_pieces, pa.array([p for x in others for p in x], pa.string())])
+        ids, lengths = self._look_up(found, np.r_[n_words, n_others])
+        if not len(others):
+            return ids, lengths
+        # Back into the order of the texts.
+        order = np.empty(len(texts), np.int64)
+        order[np.r_[np.flatnonzero(~uneven), np.flatnonzero(uneven)]] = np.arange(len(texts))
+        return _gathered(ids, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
+
+
+def list_array(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Ids of several texts as a list column of ints."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(ids.view("<i4")))
+
+
 def byte_letters() -> dict[str, int]:
     """The letters that stand for the 256 bytes in a byte-level vocabulary:
     printable Latin-1 bytes for themselves, the others for letters from 256 on.
@@ -77,7 +164,7 @@ class BytePairCodec:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(strings), np.uint8)
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
+        self.encode_texts = PieceEncoder(lambda new: map(self._encode_piece, new))
         marks = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.at_special = regex.compile(f"({marks})") if marks else None
 
@@ -119,23 +206,15 @@ class BytePairCodec:
             else:
                 for word in self.split.findall(part):
                     ids += self.merge(word.encode())
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. Strings of special tokens in it become their ids."""
-        known, cut = self.known, pieces(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        for piece in set(cut).difference(known):
-            known[piece] = self._encode_piece(piece)
-        return np.frombuffer(b"".join([known[p] for p in cut]), "<u4")
+        return self.encode_texts(pa.array([text], pa.string()))[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, special tokens included; invalid UTF-8 is replaced."""
-        lengths = self.lengths[ids]
-        first = np.cumsum(lengths) - lengths
-        at = np.arange(int(lengths.sum())) + np.repeat(self.starts[ids] - first, lengths)
-        return self.letters[at].tobytes().decode("utf-8", "replace")
+        return _gathered(self.letters, self.starts[ids], self.lengths[ids]).tobytes().decode("utf-8", "replace")
 
 
 _codecs: dict[int, BytePairCodec] = {}
@@ -155,8 +234,7 @@ def encode_column(text: Column, spark: SparkSession, tokenizer_json: str) -> Col
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def run(texts: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([own.encode(t.as_py() or "").view("<i4") for t in texts], pa.list_(pa.int32()))
+        return list_array(*codec(shared.value).encode_texts(texts))
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -182,10 +260,9 @@ def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            ids, decoded, counts = [], [], []
-            for text in batch["text"]:
-                encoded = own.encode(text.as_py() or "")
-                counts.append(len(encoded))
+            ids, decoded = [], []
+            joined, counts = own.encode_texts(batch["text"])
+            for encoded in np.split(joined, np.cumsum(counts)[:-1]) if len(counts) else []:
                 ids.append(hashlib.sha256(encoded).hexdigest())
                 decoded.append(hashlib.sha256(own.decode(encoded).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(

@@ -10,16 +10,17 @@ reader fetch single documents, or only the counts.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sessionlytics.llm import common
-from sessionlytics.llm.bpe import REMEMBERED, pieces, read_tokenizer
+from sessionlytics.llm.bpe import PieceEncoder, list_array, read_tokenizer
 from sessionlytics.sources.workdir import new_run_dir
 
 # Id appended to each document.
@@ -35,33 +36,32 @@ FILE_LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 
-_known: dict[str, list[int]] = {}
+_encoders: dict[int, PieceEncoder] = {}
 
 
-def _encode(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """The worker's encoder for a vocabulary; it keeps what it has encoded."""
+    key = hash(tokenizer_json)
+    if key not in _encoders:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        _encoders.clear()
+        _encoders[key] = PieceEncoder(
+            lambda new: (array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))
+        )
+    return _encoders[key]
+
+
+def _encode(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(shared.value)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                cut = pieces(text.as_py() or "")
-                if len(_known) > REMEMBERED:
-                    _known.clear()
-                new = list(set(cut).difference(_known))
-                for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    _known[piece] = found.ids
-                ids: list[int] = []
-                for piece in cut:
-                    ids += _known[piece]
-                ids.append(END_ID)
-                rows.append(pa.array(ids, pa.int32()))
-            if rows:
-                counts = pa.array([len(r) for r in rows], pa.int64())
-                ends = pa.array([0, *pc.cumulative_sum(counts).to_pylist()], pa.int32())
-                lists = pa.ListArray.from_arrays(ends, pa.concat_arrays(rows))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, lists], ["doc_id", "n_tokens", "tokens"])
+            ids, counts = encode(batch["text"])
+            ids = np.insert(ids, np.cumsum(counts), END_ID)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(counts + 1), list_array(ids, counts + 1)], ["doc_id", "n_tokens", "tokens"]
+            )
 
     return run
 
