@@ -33,8 +33,9 @@ REMEMBERED_BYTES = 96 << 20
 PIECE_BYTES = 200
 # Pieces encoded, and bytes of text looked up, at once.
 NEW_PIECES = 4096
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 4 << 20
 
+_MARKS = frozenset(".,;:!?)")
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 # Texts with white space at an end or more than one in a row, in Arrow's syntax.
@@ -79,11 +80,18 @@ class PieceEncoder:
             known.clear()
             self.size = 0
         new = [p for p in distinct if p not in known]
-        for start in range(0, len(new), NEW_PIECES):
-            some = new[start : start + NEW_PIECES]
+        # The split pattern always parts a letter and a mark, so a word serves with each.
+        marked = [p for p in new if p[-1:] in _MARKS and p[-2:-1].isalpha()]
+        parts = {x for p in marked for x in (p[:-1], p[-1])}.union(new).difference(marked, known)
+        parts = list(parts)
+        for start in range(0, len(parts), NEW_PIECES):
+            some = parts[start : start + NEW_PIECES]
             for piece, ids in zip(some, self.encode(some), strict=True):
                 known[piece] = ids
-                self.size += PIECE_BYTES + 4 * len(piece) + len(ids)
+                self.size += PIECE_BYTES + len(piece) + len(ids)
+        for piece in marked:
+            known[piece] = ids = known[piece[:-1]] + known[piece[-1]]
+            self.size += PIECE_BYTES + len(piece) + len(ids)
         ids = [known[p] for p in distinct]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         at = coded.indices.to_numpy()

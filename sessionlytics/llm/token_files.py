@@ -9,6 +9,7 @@ reader fetch single documents, or only the counts.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -43,6 +44,8 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     """The worker's encoder for a vocabulary; it keeps what it has encoded."""
     key = hash(tokenizer_json)
     if key not in _encoders:
+        # Spark runs a worker on each core, so threads of the library would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
