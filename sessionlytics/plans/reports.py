@@ -15,6 +15,7 @@ from sessionlytics.functions import timekeys
 from sessionlytics.operators import journeys, referrals, reports, sessions
 from sessionlytics.operators.ordering import with_position
 from sessionlytics.sources import reports as report_files
+from sessionlytics.sources.visitor_summaries import VisitorSummaries
 from sessionlytics.sources.workdir import new_run_dir
 
 REPORT_DAY = "20241103"
@@ -231,6 +232,15 @@ def visitor_retention(spark, tables_dir):
     return journeys.visitor_retention(web_sessions(spark, tables_dir))
 
 
+def active_visitors(spark, tables_dir, out_root=None):
+    """Estimated visitors of the last 1, 7 and 28 days for every day, from summaries that
+    are stored per local hour.
+    """
+    summaries = VisitorSummaries(spark, out_root or new_run_dir(spark, "visitor-summaries"))
+    summaries.add(web_sessions(spark, tables_dir))
+    return summaries.active_visitors()
+
+
 def related_pages(spark, tables_dir, k=10):
     return journeys.related_pages(web_sessions(spark, tables_dir), k)
 
