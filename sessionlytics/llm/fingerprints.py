@@ -121,31 +121,32 @@ def _as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda v: F.lpad(F.hex(v), 16, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", prepare=None) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the document with the next smaller id;
     the one with the smallest has those of the largest. Null ids come last. Rows
-    with the same id follow each other by the hash of all ``columns``.
+    with the same id follow each other by the hash of all columns of ``docs``.
 
-    Documents are dealt to ranges of ids, so no task orders all of them. The last
-    one of each range takes its successor from the ranges' first ones, of which
-    there are a few for each shuffle partition.
+    ``prepare`` adds columns to each document first; it runs once for each, and
+    ``columns`` may name what it adds.
+
+    Documents are dealt to ranges of ids, so no task orders all of them. A copy of the
+    first one of each range closes the range before it. Only ids say which these are.
     """
     ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx(id_col, [k / ranges for k in range(1, ranges)])).first()[0]
     above = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts or [])))), lambda c: c < F.col(id_col))) if cuts else F.lit(0)
-    dealt = docs.withColumns({"_tie": F.xxhash64(*columns), "_range": F.when(F.col(id_col).isNull(), -1).otherwise(above)})
-    order = Window.partitionBy("_range").orderBy(F.col(id_col).desc_nulls_last(), F.desc("_tie"))
-    value = F.struct(*columns)
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    dealt = docs.withColumns({"_tie": F.xxhash64(*own), "_range": F.when(F.col(id_col).isNull(), -1).otherwise(above), "_copy": F.lit(False)})
     first = dealt.groupBy(F.col("_range").alias("r")).agg(F.max(F.struct(F.col(id_col).alias("id"), "_tie")).alias("f"))
+    up = Window.orderBy("r")
+    lowest = F.first("r").over(up.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first = F.broadcast(first.withColumn("closes", F.coalesce(F.lead("r").over(up), lowest)))  # a row for each range
     same = (F.col("_range") == F.col("r")) & F.col(id_col).eqNullSafe(F.col("f.id")) & (F.col("_tie") == F.col("f._tie"))
-    heads = dealt.join(F.broadcast(first), same).select("r", value.alias("head")).dropDuplicates(["r"])
-    down = Window.orderBy(F.desc("r"))
-    whole = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("r", F.coalesce(F.lead("head").over(down), F.first("head").over(whole)).alias("after"))
-    led = dealt.withColumn("_next", F.lead(value).over(order))
-    return led.join(F.broadcast(heads), F.col("_range") == F.col("r"), "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns], F.coalesce("_next", "after").alias("next")
-    )
+    copies = dealt.join(first, same).select(*own, "_tie", F.col("closes").alias("_range"), F.lit(True).alias("_copy"))
+    both = dealt.unionByName(copies)
+    both = prepare(both) if prepare else both
+    order = Window.partitionBy("_range").orderBy("_copy", F.col(id_col).desc_nulls_last(), F.desc("_tie"))
+    return both.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT _copy").drop("_tie", "_range", "_copy")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,10 +154,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     beginning of the next document, and how alike these and the next one's are.
     """
     docs = common.documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Finding the next document reads the rows several times, so fingerprints come after it.
-    docs = with_next(docs, ["text"])
-    docs = add_signature(docs, F.col("text"), "signature")
-    docs = add_signature(docs, F.col("next.text"), "next_signature")
+    docs = with_next(docs, ["text", "signature"], prepare=lambda rows: add_signature(rows, F.col("text"), "signature"))
     length = F.length("text")
     cut = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - cut), F.substring("next.text", F.lit(1), cut))
@@ -166,5 +164,5 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         _as_text(F.col("signature")).alias("fingerprint"), _as_text(F.col("edited_signature")).alias("edited_fingerprint"),
         likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
-        likeness(F.col("signature"), F.col("next_signature")).alias("near_next"),
+        likeness(F.col("signature"), F.col("next.signature")).alias("near_next"),
     )
