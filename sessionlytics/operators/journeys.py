@@ -1,5 +1,5 @@
 """Reports that follow visitors through their visits, and visits through their pages:
-order attribution, checkout funnel, retention and related pages.
+order attribution, checkout funnel, retention, related pages and searches.
 
 Rows with the same visitId are copies of one visit, which counts once.
 """
@@ -18,6 +18,7 @@ from sessionlytics.operators.reports import top_per_group
 from sessionlytics.sources.workdir import stored
 
 CHECKOUT_PAGES = ("/basket.html", "/yourinfo.html", "/payment.html", "/revieworder.html", "/ordercompleted.html")
+SEARCH_PAGE = "/asearch.html?"
 # Written for orders of buyers whom no source has brought.
 DIRECT = "(direct)"
 # Pages of a visit that one task pairs with each other at once.
@@ -135,3 +136,44 @@ def related_pages(sessions: DataFrame, k: int = 10) -> DataFrame:
     names = pages.select("id", "page")
     named = best.join(names.toDF("a", "page"), "a").join(names.toDF("b", "related"), "b")
     return named.select("page", "rank", "related", "together", "share")
+
+
+def decoded_parameter(text: Column) -> Column:
+    """A query parameter as typed: ``+`` is a space and ``%XX`` a byte of UTF-8. A text with
+    a part that cannot be read so stays as it is.
+    """
+    decoded = F.try_url_decode(text)
+    # Bytes that are no UTF-8 are read as U+FFFD, which the text may also hold itself.
+    unknown = "\ufffd"
+    written = F.regexp_count(text, F.lit(f"{unknown}|(?i:%EF%BF%BD)"))
+    readable = ~text.rlike("%(?![0-9A-Fa-f]{2})") & (F.regexp_count(decoded, F.lit(unknown)) == written)
+    return F.when(readable, decoded).otherwise(text)
+
+
+def search_term(page: Column) -> Column:
+    """The term that a results page was opened for; null for other pages and empty terms."""
+    parameters = F.split(F.substr(page, F.lit(len(SEARCH_PAGE) + 1)), "&", -1)
+    query = F.get(F.filter(parameters, lambda p: p.startswith("q=")), F.lit(0))
+    typed = F.when(page.startswith(SEARCH_PAGE), F.substr(query, F.lit(3)))
+    return F.when(typed != "", decoded_parameter(typed))
+
+
+def search_terms(sessions: DataFrame, order_page: str = CHECKOUT_PAGES[-1]) -> DataFrame:
+    """What visitors search for: ``term, visits`` with a search for it, ``orders`` (those
+    that open the order page after one) and ``left`` (those that end on one).
+
+    Searches are reduced to one row per visit and term, which also makes copies of a visit
+    one; a term in most visits is then counted in each task first.
+    """
+    pages = F.col("hits.page.pagePath")
+    searching = sessions.where(F.exists(pages, lambda p: p.startswith(SEARCH_PAGE)))
+    ordered = F.array_max(F.transform(pages, lambda p, i: F.when(p == order_page, i)))
+    hits = searching.select("visitId", ordered.alias("ordered"), F.size(pages).alias("hits"), F.posexplode(pages).alias("at", "page"))
+    searches = hits.withColumn("term", search_term(F.col("page"))).where("term IS NOT NULL")
+    of_visit = searches.groupBy("visitId", "term").agg(
+        F.coalesce(F.bool_or(F.col("ordered") > F.col("at")), F.lit(False)).alias("ordered"),
+        F.bool_or(F.col("at") == F.col("hits") - 1).alias("last"),
+    )
+    return of_visit.groupBy("term").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("ordered").alias("orders"), F.count_if("last").alias("left")
+    )

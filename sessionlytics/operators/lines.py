@@ -16,6 +16,9 @@ whether the JSON itself is broken, and the misshapen field reads as null.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -193,3 +196,19 @@ def session_messages(parsed: DataFrame) -> DataFrame:
         F.encode(F.col("line"), "UTF-8").alias("value"),
         instant("visitStartTime").alias("timestamp"),
     )
+
+
+def lines_of_visitors(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """``lines`` with ``theirs``: whether a line belongs to one of the visitors ``ids``.
+
+    A JSON object belongs to its ``fullVisitorId``, text or number. Of a line that is no
+    JSON object nobody can say whose it is, so it belongs to each id that stands anywhere in
+    it as a whole number.
+    """
+    trimmed = trim_outer(F.col("line"))
+    visitor = F.from_json(trimmed, f"fullVisitorId string, {_CORRUPT} string", strict_json_options(_CORRUPT))
+    staged = evaluate_once(lines, _trimmed=trimmed, _visitor=visitor)
+    readable = F.col("_visitor").isNotNull() & F.col(f"_visitor.{_CORRUPT}").isNull() & is_json_object_text(F.col("_trimmed"))
+    named = F.col("_trimmed").rlike(f"(?<![0-9])({'|'.join(re.escape(i) for i in ids)})(?![0-9])") if ids else F.lit(False)
+    theirs = F.when(readable, F.col("_visitor.fullVisitorId").isin(list(ids))).otherwise(named)
+    return staged.select(*[F.col(f"`{c}`") for c in lines.columns], F.coalesce(theirs, F.lit(False)).alias("theirs"))

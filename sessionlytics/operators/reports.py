@@ -13,6 +13,7 @@ Functions accept either the nested session table or the flat frame of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -293,3 +294,34 @@ def bounce_rate_per_day(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
         "bounces",
         (F.col("bounces").cast("double") / F.col("sessions")).alias("bounce_rate"),
     )
+
+
+def audience_cube(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
+    """Visits and distinct visitors for every combination of local day, country, browser and
+    operating system, with all subtotals: ``grouped`` (the dimensions that a row is for,
+    joined by commas), ``date, country, browser, os, visits, visitors``. Dimensions that a
+    row isn't for are null; a null value of one it is for is a group of its own.
+
+    Visits are first combined per visitor and full combination, then dealt by visitor, so
+    each subtotal's visitors are told apart where they are and only counts are shuffled.
+    """
+    dims = ["date", "country", "browser", "os"]
+    combined = sessions.groupBy(
+        bucket(local_seconds("visitStartTime", tz), "day").alias("date"),
+        F.col("geoNetwork.country").alias("country"),
+        F.col("device.browser").alias("browser"),
+        F.col("device.operatingSystem").alias("os"),
+        F.col("fullVisitorId").alias("visitor"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    subsets = [set(s) for size in range(len(dims) + 1) for s in combinations(dims, size)]
+    totals = F.array(*[
+        F.struct(
+            F.lit(",".join(d for d in dims if d in subset)).alias("grouped"),
+            *[(F.col(d) if d in subset else F.lit(None).cast("long" if d == "date" else "string")).alias(d) for d in dims],
+        )
+        for subset in subsets
+    ])
+    spread = combined.repartition("visitor").select("visitor", "n", F.explode(totals).alias("of")).select("visitor", "n", "of.*")
+    per_visitor = spread.groupBy("visitor", "grouped", *dims).agg(F.sum("n").alias("n"))
+    counted = per_visitor.groupBy("grouped", *dims).agg(F.sum("n").alias("visits"), F.count(F.lit(1)).alias("visitors"))
+    return counted.withColumn("date", bucket_key(F.col("date"), "day"))

@@ -8,15 +8,19 @@ day 2024-11-03 and the fourteen days 2024-10-27 to 2024-11-09.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlytics.functions import timekeys
-from sessionlytics.operators import journeys, referrals, reports, sessions
+from sessionlytics.operators import journeys, referrals, reports, sessions, visitors
 from sessionlytics.operators.ordering import with_position
 from sessionlytics.sources import reports as report_files
 from sessionlytics.sources.visitor_summaries import VisitorSummaries
-from sessionlytics.sources.workdir import new_run_dir
+from sessionlytics.sources.workdir import new_run_dir, stored
+
+log = logging.getLogger(__name__)
 
 REPORT_DAY = "20241103"
 FIRST_DAY = "20241027"
@@ -245,6 +249,25 @@ def related_pages(spark, tables_dir, k=10):
     return journeys.related_pages(web_sessions(spark, tables_dir), k)
 
 
+def search_terms(spark, tables_dir):
+    return journeys.search_terms(web_sessions(spark, tables_dir))
+
+
+def audience_cube(spark, tables_dir):
+    return reports.audience_cube(web_sessions(spark, tables_dir))
+
+
+def visitor_return_chances(spark, tables_dir, cut=REPORT_DAY):
+    """Each known visitor's chance of a visit in the week from ``cut`` on, beside what
+    happened. How far off the chances are is logged.
+    """
+    histories = visitors.visitor_histories(web_sessions(spark, tables_dir), cut)
+    chances = stored(visitors.return_chances(histories), "return-chances")
+    errors = visitors.chance_errors(chances).first()
+    log.info("mean squared difference of the chances: %s; of the overall share: %s", *errors)
+    return chances
+
+
 def report_csv_sink(spark, tables_dir, out_root=None, stop_date=LAST_DAY, overwrite=False):
     """Write page_hits_per_day as ``popular_page<stop_date>/`` and read it back."""
     root = out_root or new_run_dir(spark, "reports")

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from sessionlytics.functions.timekeys import PACIFIC, bucket, bucket_key, local_seconds
 from sessionlytics.operators import lines as line_ops
 from sessionlytics.schema import EXPORT_LINES, SESSION_FIELDS
-from sessionlytics.sources.workdir import delete_path
+from sessionlytics.sources.workdir import delete_path, list_dirs
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +91,16 @@ class SessionTable:
     def _loads(self) -> list[str]:
         return sorted(load for load in self._records().values() if load)
 
+    def days_of_loads(self) -> dict[int, set[str]]:
+        """For each load, by its number, the local start days of its sessions. Only folder
+        names are read.
+        """
+        found = {}
+        for number, load in self._records().items():
+            folders = list_dirs(self.spark, f"{self.root}/loads/load={load}/kind=session") if load else []
+            found[number] = {name.removeprefix("day=") for name, _ in folders}
+        return found
+
     def loaded_files(self) -> DataFrame:
         """``path`` of every file loaded so far."""
         paths = [f"{self.root}/files/load={load}" for load in self._loads()]
