@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlytics.sources.workdir import new_run_dir
+from sessionlytics.sources.workdir import delete_path, new_run_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +32,19 @@ def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` stored for the steps inside the ``with`` block, after which its new folder is
+    removed. What these steps hand on must itself be stored by then.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        delete_path(df.sparkSession, path)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: crc32 of its id as text, modulo ``folds``. A null id
     counts as the empty text, so it has a fold too.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlytics.llm.common import stored
+from sessionlytics.llm.common import stored, temporary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shuffle, and a few passes are enough even for long chains.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges = stored(edges, "components")  # read several times below
-    before = None
+    before, passed = None, ExitStack()
+    edges = passed.enter_context(temporary(edges, "components"))  # read several times below
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy(F.col("u").alias("n")).agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -27,15 +29,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy(F.col("u").alias("n")).agg(F.min("v").alias("m"))
         small = large.join(least, F.col("u") == F.col("n"))
-        edges = stored(
+        following = (
             small.select("u", F.col("m").alias("v"))
             .unionByName(small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
-            .distinct(),
-            "components",
+            .distinct()
         )
+        with passed:  # the edges of the pass before go once the new ones are stored
+            kept = ExitStack()
+            edges = kept.enter_context(temporary(following, "components"))
+        passed = kept
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("v").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
+    with passed:
+        edges = stored(edges, "components")
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -22,6 +22,7 @@ work, never the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -185,16 +186,18 @@ def _region_pairs(ranked: DataFrame, percent: int) -> DataFrame:
     return near.where(fits).select(F.col("p.set_id").alias("a"), F.col("set_id").alias("b"))
 
 
-def _texts_of(docs: DataFrame, described: DataFrame, roles: DataFrame) -> DataFrame:
-    """``roles`` with the text of one document of each ``set_id``."""
+def _texts_of(docs: DataFrame, described: DataFrame, roles: DataFrame, used: ExitStack) -> DataFrame:
+    """``roles`` with the text of one document of each ``set_id``, to be read before ``used``
+    is closed.
+    """
     one = described.groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("of"))
-    wanted = common.stored(roles.join(one, "set_id"), "jaccard-roles")
+    wanted = used.enter_context(common.temporary(roles.join(one, "set_id"), "jaccard-roles"))
     texts = docs.select(F.col("doc_id").alias("id"), "text", "text_hash")
     same = (F.col("text_hash") == F.col("of.text_hash")) & F.col("id").eqNullSafe(F.col("of.doc_id"))
     return texts.join(wanted, same).select(*roles.columns, "text")
 
 
-def _measure(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _measure(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int, percent: int, used: ExitStack) -> DataFrame:
     """The linked ones among the pairs of sets (a, b). The sets paired with one
     pivot are compared in groups, each with a copy of its text.
     """
@@ -206,7 +209,7 @@ def _measure(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int,
         grouped.select("pivot", "part", F.lit(False).alias("is_member"), F.col("pivot").alias("set_id")).distinct()
     )
     return (
-        _texts_of(docs, described, roles)
+        _texts_of(docs, described, roles, used)
         .repartition("pivot", "part")
         .sortWithinPartitions("pivot", "part", "is_member", "set_id")
         .mapInArrow(_verify(size, percent), "a long, b long")
@@ -243,7 +246,7 @@ def _block_links(size: int, percent: int):
     return run
 
 
-def _join_blocks(docs: DataFrame, described: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _join_blocks(docs: DataFrame, described: DataFrame, members: DataFrame, size: int, percent: int, used: ExitStack) -> DataFrame:
     """Links that connect the sets of each region, whatever its size. Regions with
     the same first pivot are one. Its sets are dealt to blocks, and each pair of
     blocks is joined in a task of its own.
@@ -261,7 +264,7 @@ def _join_blocks(docs: DataFrame, described: DataFrame, members: DataFrame, size
         "pivot", "set_id",
         F.when(many, F.least("own", mate)).otherwise(0).alias("low"), F.when(many, F.greatest("own", mate)).otherwise(0).alias("high"),
     )
-    rows = _texts_of(docs, described, roles)
+    rows = _texts_of(docs, described, roles, used)
     return rows.groupBy("pivot", "low", "high").applyInArrow(_block_links(size, percent), "a long, b long").where("a <> b")
 
 
@@ -294,21 +297,22 @@ def _placed(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = common.stored(
-        docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, regions array<long>"),
-        "jaccard-sets",
-    )
-    table = spark.sparkContext.broadcast(_frequent_table(described).tobytes())
+    sets = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, regions array<long>")
+    with common.temporary(sets, "jaccard-sets") as sets:
+        table = spark.sparkContext.broadcast(_frequent_table(sets).tobytes())
+        described = common.stored(sets.drop("regions"), "jaccard-sets")
     members = docs.mapInArrow(_members(size, percent, table), "region long, set_id long, n int, rare int, place int")
     members = members.withColumn("component", F.col("set_id"))
     components = None
     for pivots in PIVOTS:
-        ranked = common.stored(_ranked(members, pivots), "jaccard-regions")
-        pairs = common.stored(_region_pairs(ranked, percent).distinct(), "jaccard-candidates")
-        components = _extended(components, _measure(docs, described, pairs, size, percent))
-        members = _mixed_regions(ranked.where(F.col("rank") > pivots), components)
+        with ExitStack() as used:  # only components and the mixed regions go on
+            ranked = used.enter_context(common.temporary(_ranked(members, pivots), "jaccard-regions"))
+            pairs = used.enter_context(common.temporary(_region_pairs(ranked, percent).distinct(), "jaccard-candidates"))
+            components = _extended(components, _measure(docs, described, pairs, size, percent, used))
+            members = _mixed_regions(ranked.where(F.col("rank") > pivots), components)
     if not members.isEmpty():
-        components = _extended(components, _join_blocks(docs, described, members, size, percent))
+        with ExitStack() as used:
+            components = _extended(components, _join_blocks(docs, described, members, size, percent, used))
     return described.join(components, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
