@@ -36,6 +36,12 @@ FACT_COLUMNS = ("visitorId", "visitStartTime", "local_s")
 # Output column name of each dimension (by its column in the session facts).
 DIMENSIONS = {"os": "os", "browser": "browser", "country": "country", "source_label": "source"}
 
+# Sort orders of the audience cube: each subset of its dimensions begins one of them.
+CUBE_ORDERS = (
+    ("date", "country", "browser", "os"), ("country", "browser", "os"), ("browser", "os", "date"),
+    ("os", "date", "country"), ("country", "os"), ("browser", "date"),
+)
+
 
 def as_facts(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
     """The flat per-session frame, built from nested sessions if needed."""
@@ -302,8 +308,10 @@ def audience_cube(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
     joined by commas), ``date, country, browser, os, visits, visitors``. Dimensions that a
     row isn't for are null; a null value of one it is for is a group of its own.
 
-    Visits are first combined per visitor and full combination, then dealt by visitor, so
-    each subtotal's visitors are told apart where they are and only counts are shuffled.
+    Visits are first combined per visitor and full combination and dealt by visitor. A
+    visitor's rows are then sorted in six orders, which show for every subset where its
+    values are new for the visitor, so visitors are told apart without a copy of each row
+    per subtotal. Subtotals are taken from the counts of the full combinations.
     """
     dims = ["date", "country", "browser", "os"]
     combined = sessions.groupBy(
@@ -313,15 +321,30 @@ def audience_cube(sessions: DataFrame, tz: str = PACIFIC) -> DataFrame:
         F.col("device.operatingSystem").alias("os"),
         F.col("fullVisitorId").alias("visitor"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    subsets = [set(s) for size in range(len(dims) + 1) for s in combinations(dims, size)]
+    # A set number of tasks: joined to larger ones, each would hold six larger sorts.
+    tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = combined.repartition(tasks, "visitor")
+    is_new = {}
+    for i, order in enumerate(CUBE_ORDERS):
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("visitor").orderBy(*order))
+        # How many leading values are those of the visitor's row before; -1 without one.
+        same = F.when(F.col("_before").isNull(), -1)
+        for k, d in enumerate(order):
+            same = same.when(~F.col(d).eqNullSafe(F.col(f"_before.{d}")), k)
+        marked = marked.withColumn("_before", before).withColumn(f"_same{i}", same.otherwise(len(order))).drop("_before")
+        for k in range(len(order) + 1):
+            is_new.setdefault(frozenset(order[:k]), F.col(f"_same{i}") < k)
+    subsets = [s for size in range(len(dims) + 1) for s in combinations(dims, size)]
+    visitors = [F.count_if(is_new[frozenset(s)]).alias(f"visitors{i}") for i, s in enumerate(subsets)]
+    full = marked.groupBy(*dims).agg(F.sum("n").alias("visits"), *visitors)
     totals = F.array(*[
         F.struct(
-            F.lit(",".join(d for d in dims if d in subset)).alias("grouped"),
+            F.lit(",".join(subset)).alias("grouped"),
             *[(F.col(d) if d in subset else F.lit(None).cast("long" if d == "date" else "string")).alias(d) for d in dims],
+            F.col(f"visitors{i}").alias("visitors"),
         )
-        for subset in subsets
+        for i, subset in enumerate(subsets)
     ])
-    spread = combined.repartition("visitor").select("visitor", "n", F.explode(totals).alias("of")).select("visitor", "n", "of.*")
-    per_visitor = spread.groupBy("visitor", "grouped", *dims).agg(F.sum("n").alias("n"))
-    counted = per_visitor.groupBy("grouped", *dims).agg(F.sum("n").alias("visits"), F.count(F.lit(1)).alias("visitors"))
+    spread = full.select("visits", F.explode(totals).alias("of")).select("visits", "of.*")
+    counted = spread.groupBy("grouped", *dims).agg(F.sum("visits").alias("visits"), F.sum("visitors").alias("visitors"))
     return counted.withColumn("date", bucket_key(F.col("date"), "day"))

@@ -65,6 +65,14 @@ def test_cube_shuffles_no_visitor_twice_after_the_subtotals(spark):
     assert above.count("Exchange hashpartitioning") == 1
 
 
+def test_cube_tells_visitors_apart_before_rows_are_copied_for_subtotals(spark):
+    cube = reports.audience_cube(sessions_df(spark, [session(1, NOON)]))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Generate explode") :]
+    keys = next(line for line in below.splitlines() if "Exchange hashpartitioning" in line)
+    assert "date#" in keys and "visitor#" not in keys
+
+
 def test_own_return_does_not_change_the_chance(spark):
     cut = "20241103"
 
