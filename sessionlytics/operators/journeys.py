@@ -23,6 +23,8 @@ SEARCH_PAGE = "/asearch.html?"
 DIRECT = "(direct)"
 # Pages of a visit that one task pairs with each other at once.
 PAGE_BLOCK = 200
+# A page with at least this part of all page views is looked up where its visits are.
+COMMON_PAGE = 1 / 1000
 
 
 def _day(tz: str) -> Column:
@@ -113,6 +115,18 @@ def _page_pairs(visits: DataFrame) -> DataFrame:
     return either.select(F.explode("x").alias("a"), "y").select("a", F.explode("y").alias("b")).where("a.id < b.id")
 
 
+def _numbered(seen: DataFrame, pages: DataFrame) -> DataFrame:
+    """``seen`` (a row per visit and page) with the columns of ``pages``.
+
+    The few pages that are in many visits, at most 1 / ``COMMON_PAGE``, are broadcast, so
+    no task gets all visits of one of them. The others meet their visits in a shuffle.
+    """
+    views = pages.agg(F.sum("visits")).first()[0] or 0
+    common = F.broadcast(pages.where(F.col("visits") >= views * COMMON_PAGE))
+    others = seen.join(common, "page", "left_anti").join(pages, "page")
+    return seen.join(common, "page").unionByName(others)
+
+
 def related_pages(sessions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages most closely tied to each page: ``page, rank, related, together,
     share``. ``together`` is the number of visits with both pages, and ``share`` its share of
@@ -127,7 +141,7 @@ def related_pages(sessions: DataFrame, k: int = 10) -> DataFrame:
     counted = seen.groupBy("page").agg(F.count(F.lit(1)).alias("visits")).orderBy("page")
     pages = stored(counted.withColumn("id", F.monotonically_increasing_id()), "pages")
     of_visit = F.sort_array(F.collect_list(F.struct("id", "visits"))).alias("pages")
-    together = _page_pairs(seen.join(pages, "page").groupBy("visitId").agg(of_visit))
+    together = _page_pairs(_numbered(seen, pages).groupBy("visitId").agg(of_visit))
     pairs = together.groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
     share = F.col("together") / (F.col("a.visits") + F.col("b.visits") - F.col("together"))
     pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "together", share.alias("share"))

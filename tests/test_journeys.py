@@ -69,8 +69,10 @@ def test_retention_counts_each_visitor_once(spark):
     assert found == [("20241101", 0, 2, 2), ("20241101", 2, 1, 2), ("20241101", 3, 1, 2), ("20241103", 0, 2, 2)]
 
 
-def test_related_pages_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("common", [journeys.COMMON_PAGE, 1 / 20, 1])
+def test_related_pages_match_all_pairs(spark, monkeypatch, common):
     monkeypatch.setattr(journeys, "PAGE_BLOCK", 4)
+    monkeypatch.setattr(journeys, "COMMON_PAGE", common)
     rng = random.Random(3)
     paths = [["/home", *[f"/p{rng.randrange(12)}" for _ in range(rng.randrange(5))], None] for _ in range(40)]
     paths += [[f"/p{i}" for i in range(30)], [], None, ["/alone"]]
@@ -85,3 +87,16 @@ def test_related_pages_match_all_pairs(spark, monkeypatch):
         want += [(page, r + 1, b, n, -s) for r, (s, b, n) in enumerate(tied[:3])]
     found = journeys.related_pages(sessions_df(spark, visits + visits[:5]), k=3)
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_visits_of_a_common_page_are_not_shuffled_to_one_task(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        visits = [session(i, NOON, hits=[(0, "/home"), (1, f"/p{i}")]) for i in range(2000)]
+        found = journeys.related_pages(sessions_df(spark, visits))
+        assert found.count() == 2000 + 10
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin [page#" in line]
+    assert any("Inner" in line for line in joins) and any("LeftAnti" in line for line in joins)
