@@ -38,6 +38,8 @@ FREQUENT = 64
 # Cells of the table of frequent shingles (one bit each, so at most 2 MB). A rare
 # shingle that shares a frequent one's cell also comes late, for all sets alike.
 CELL_BITS = 24
+# Longs in a set's sketch, whose bits tell whether an odd number of shingles fall there.
+SKETCH_LONGS = 8
 # Pivots of each region at the first and at the second level. Regions with more
 # sets that are in different components after these are joined in blocks.
 PIVOTS = (1, 32)
@@ -61,35 +63,49 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return (total ^ len(shingles)) - (1 << 63)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of 64 * SKETCH_LONGS cells: whether it holds an odd number of the
+    set's shingles. Sets differ in at least as many shingles as their sketches in bits.
+    """
+    held = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    return np.packbits((held & 1).astype(bool)).view(np.int64)
+
+
+def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each hash lies in a cell that is marked in a table of :func:`_bit_table`."""
+    cell = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return (table[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+
+
 def _region_order(shingles: np.ndarray, frequent: np.ndarray | None) -> tuple[np.ndarray, int]:
     """The set in the global order (rare shingles by hash, then frequent ones by
     hash), and how many are rare.
     """
     if frequent is None:
         return shingles, len(shingles)
-    cell = (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-    late = (frequent[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+    late = _in_table(shingles, frequent)
     return np.concatenate((shingles[~late], shingles[late])), int((~late).sum())
 
 
 def _describe(size: int, percent: int):
-    """Arrow function: for each document its set's size and fingerprint and its
+    """Arrow function: for each document its set's size, fingerprint and sketch and its
     first regions, for a set that the batch holds more than once only in one row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, sets, counts, regions = set(), [], [], []
+            seen, sets, counts, sketches, regions = set(), [], [], [], []
             for own in shingle_sets(batch["text"], size):
                 key = _fingerprint(own)
                 sets.append(key)
                 counts.append(len(own))
+                sketches.append(_sketch(own))
                 first = own[: len(own) - _keep_length(len(own), percent) + 1] if len(own) else own
                 regions.append(None if key in seen else first.view(np.int64))
                 seen.add(key)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), pa.array(regions, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "set_id", "n_shingles", "regions"],
+                [batch["doc_id"], batch["text_hash"], pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(regions, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "set_id", "n_shingles", "sketch", "regions"],
             )
 
     return run
@@ -147,10 +163,14 @@ def _verify(size: int, percent: int):
 def _frequent_table(described: DataFrame) -> np.ndarray:
     """Bits of the cells that hold a shingle of at least FREQUENT sets' regions."""
     shingle = F.explode("regions").alias("shingle")
-    cell = F.shiftrightunsigned("shingle", 64 - CELL_BITS)
+    return _bit_table(described.select(shingle).groupBy("shingle").count().where(F.col("count") >= FREQUENT), "shingle")
+
+
+def _bit_table(rows: DataFrame, hashes: str) -> np.ndarray:
+    """Bits of the cells that hold one of the column's 64-bit ``hashes``."""
+    cell = F.shiftrightunsigned(hashes, 64 - CELL_BITS)
     words = (
-        described.select(shingle).groupBy("shingle").count().where(F.col("count") >= FREQUENT)
-        .select(cell.alias("cell")).groupBy(F.shiftright("cell", 5).alias("word"))
+        rows.select(cell.alias("cell")).groupBy(F.shiftright("cell", 5).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 31 as int))")).alias("bits"))
     ).toArrow()
     table = np.zeros(1 << (CELL_BITS - 5), np.uint32)
@@ -186,13 +206,29 @@ def _region_pairs(ranked: DataFrame, percent: int) -> DataFrame:
     return near.where(fits).select(F.col("p.set_id").alias("a"), F.col("set_id").alias("b"))
 
 
+def _alike(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets (a, b) without those whose sketches differ in more bits than the
+    shingles of linked sets can.
+    """
+    sets = described.groupBy("set_id").agg(F.first(F.struct("n_shingles", "sketch")).alias("s"))
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    differ = sum(F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_LONGS))
+    total = F.col("x.n_shingles") + F.col("y.n_shingles")
+    return both.where(100 * (total - differ) >= percent * (total + differ)).select("a", "b")
+
+
 def _texts_of(docs: DataFrame, described: DataFrame, roles: DataFrame, used: ExitStack) -> DataFrame:
     """``roles`` with the text of one document of each ``set_id``, to be read before ``used``
-    is closed.
+    is closed. Texts without a role are mostly left out before the shuffle.
     """
     one = described.groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("of"))
     wanted = used.enter_context(common.temporary(roles.join(one, "set_id"), "jaccard-roles"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text", "text_hash")
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(wanted, "of.text_hash").tobytes())
+
+    def has_role(hashes: pa.Array) -> pa.Array:
+        return pa.array(_in_table(hashes.to_numpy(zero_copy_only=False).view(np.uint64), np.frombuffer(table.value, np.uint8)))
+
+    texts = docs.where(F.arrow_udf(has_role, "boolean")("text_hash")).select(F.col("doc_id").alias("id"), "text", "text_hash")
     same = (F.col("text_hash") == F.col("of.text_hash")) & F.col("id").eqNullSafe(F.col("of.doc_id"))
     return texts.join(wanted, same).select(*roles.columns, "text")
 
@@ -297,7 +333,7 @@ def _placed(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, regions array<long>")
+    sets = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, sketch array<long>, regions array<long>")
     with common.temporary(sets, "jaccard-sets") as sets:
         table = spark.sparkContext.broadcast(_frequent_table(sets).tobytes())
         described = common.stored(sets.drop("regions"), "jaccard-sets")
@@ -307,7 +343,7 @@ def _placed(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", te
     for pivots in PIVOTS:
         with ExitStack() as used:  # only components and the mixed regions go on
             ranked = used.enter_context(common.temporary(_ranked(members, pivots), "jaccard-regions"))
-            pairs = used.enter_context(common.temporary(_region_pairs(ranked, percent).distinct(), "jaccard-candidates"))
+            pairs = used.enter_context(common.temporary(_alike(_region_pairs(ranked, percent).distinct(), described, percent), "jaccard-candidates"))
             components = _extended(components, _measure(docs, described, pairs, size, percent, used))
             members = _mixed_regions(ranked.where(F.col("rank") > pivots), components)
     if not members.isEmpty():
