@@ -14,7 +14,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -28,19 +28,19 @@ from sessionlytics.llm.common import documents
 
 # The split pattern of byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes of pieces and ids that a worker remembers, with what Python adds to each piece.
-REMEMBERED_BYTES = 96 << 20
-PIECE_BYTES = 200
-# Pieces encoded, and bytes of text looked up, at once.
-NEW_PIECES = 4096
-TEXT_BYTES = 4 << 20
-
-_MARKS = frozenset(".,;:!?)")
+# Bytes of pieces and ids that a worker remembers, and bytes of text looked up at once.
+REMEMBERED_BYTES = 48 << 20
+TEXT_BYTES = 8 << 20
+
+# Pieces that end with a letter and one mark.
+_MARKED = r"\p{L}[.,;:!?)]$"
 _SPACES = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 # Texts with white space at an end or more than one in a row, in Arrow's syntax.
 _SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _UNEVEN = f"^{_SPACE}|{_SPACE}{_SPACE}|{_SPACE}$"
+# Pieces with more white space than the one space that parts them from the piece before.
+LOOSE = f"^[^ ]|^ {_SPACE}|{_SPACE}$|^$"
 
 
 def pieces(text: str) -> list[str]:
@@ -55,7 +55,7 @@ def pieces(text: str) -> list[str]:
     return [first, *[" " + x for x in rest]]
 
 
-def _gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs of ``values`` with the given starts and lengths, joined."""
     first = np.cumsum(lengths) - lengths
     return values[np.arange(int(lengths.sum())) + np.repeat(starts - first, lengths)]
@@ -63,42 +63,48 @@ def _gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 class PieceEncoder:
     """Token ids of texts, put together from those of their pieces. ``encode`` gives the
-    ids of new pieces as bytes of unsigned 32-bit integers; they are remembered up to a
-    bound of bytes.
+    ids of an array of new pieces, joined, and their number in each. They are remembered
+    in arrays, without a Python object for each piece, up to a bound of bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode, self.known, self.size = encode, {}, 0
-
-    def _look_up(self, found: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, joined, and their number in each; ``found`` holds the texts'
-        pieces, ``counts`` of them in each.
-        """
-        coded = found.dictionary_encode()
-        distinct, known = coded.dictionary.to_pylist(), self.known
-        if self.size > REMEMBERED_BYTES:
-            known.clear()
-            self.size = 0
-        new = [p for p in distinct if p not in known]
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.known, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int32)
+
+    def _known(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts, joined, and their number in each. No part is there twice."""
+        found = pc.index_in(parts, value_set=self.known)
+        is_new = found.is_null()
+        at = found.fill_null(0).to_numpy().astype(np.int64)
+        new = parts.filter(is_new)
+        if len(new):
+            at[is_new.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(new))
+            ids, counts = self.encode(new)
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts.astype(np.int32)])
+        counts = self.counts[at]
+        ids = gathered(self.ids, (np.cumsum(self.counts, dtype=np.int64) - self.counts)[at], counts)
+        if self.known.nbytes + self.ids.nbytes + self.counts.nbytes > REMEMBERED_BYTES:
+            self.known, self.ids, self.counts = parts, ids, counts  # only the latest stay
+        return ids, counts
+
+    def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, joined, and their number in each."""
         # The split pattern always parts a letter and a mark, so a word serves with each.
-        marked = [p for p in new if p[-1:] in _MARKS and p[-2:-1].isalpha()]
-        parts = {x for p in marked for x in (p[:-1], p[-1])}.union(new).difference(marked, known)
-        parts = list(parts)
-        for start in range(0, len(parts), NEW_PIECES):
-            some = parts[start : start + NEW_PIECES]
-            for piece, ids in zip(some, self.encode(some), strict=True):
-                known[piece] = ids
-                self.size += PIECE_BYTES + len(piece) + len(ids)
-        for piece in marked:
-            known[piece] = ids = known[piece[:-1]] + known[piece[-1]]
-            self.size += PIECE_BYTES + len(piece) + len(ids)
-        ids = [known[p] for p in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        at = coded.indices.to_numpy()
-        lengths = sizes[at]
-        joined = _gathered(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(sizes) - sizes)[at], lengths)
-        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)]]
-        return joined, np.diff(ends)
+        marked = pc.match_substring_regex(distinct, _MARKED)
+        whole, words = distinct.filter(pc.invert(marked)), distinct.filter(marked)
+        marked = marked.to_numpy(zero_copy_only=False)
+        coded = pa.concat_arrays([whole, pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)]).dictionary_encode()
+        ids, counts = self._known(coded.dictionary)
+        # The one or two parts of each piece, in the order of the pieces.
+        n_parts = 1 + marked
+        first = np.cumsum(n_parts) - n_parts
+        order = np.empty(int(n_parts.sum()), np.int64)
+        order[np.r_[first[~marked], first[marked], first[marked] + 1]] = np.arange(len(order))
+        at = coded.indices.to_numpy()[order]
+        lengths = counts[at]
+        ends = np.r_[0, np.cumsum(lengths, dtype=np.int64)]
+        return gathered(ids, (np.cumsum(counts, dtype=np.int64) - counts)[at], lengths), ends[first + n_parts] - ends[first]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and their number in each. Null texts have none."""
@@ -119,20 +125,26 @@ class PieceEncoder:
         uneven = pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
         words = pc.split_pattern(texts.filter(pa.array(~uneven)), " ")
         n_words = pc.list_value_length(words).to_numpy().astype(np.int64)
-        spaces = np.ones(int(n_words.sum()), np.int8)
-        spaces[np.cumsum(n_words) - n_words] = 0
-        space = pa.DictionaryArray.from_arrays(pa.array(spaces), pa.array(["", " "])).cast(pa.string())
-        even_pieces = pc.binary_join_element_wise(space, words.flatten(), "")
+        coded = words.flatten().dictionary_encode()
         others = [pieces(t) for t in texts.filter(pa.array(uneven)).to_pylist()]
         n_others = np.array([len(x) for x in others], np.int64)
-        found = pa.concat_arrays([even_pieces, pa.array([p for x in others for p in x], pa.string())])
-        ids, lengths = self._look_up(found, np.r_[n_words, n_others])
-        if not len(others):
-            return ids, lengths
-        # Back into the order of the texts.
+        # A word follows a space unless it is the first of its text.
+        at, first = coded.indices.to_numpy().astype(np.int64), np.cumsum(n_words) - n_words
+        bare = pa.concat_arrays([coded.dictionary.take(pa.array(at[first])), pa.array([p for x in others for p in x], pa.string())]).dictionary_encode()
+        bare_at = bare.indices.to_numpy().astype(np.int64) + len(coded.dictionary)
+        at[first] = bare_at[: len(first)]
+        at = np.r_[at, bare_at[len(first) :]]
+        spaced = pc.binary_join_element_wise(" ", coded.dictionary, "")
+        ids, counts = self._look_up(pa.concat_arrays([spaced, bare.dictionary]))
+        lengths = counts[at]
+        # In the order of the texts.
         order = np.empty(len(texts), np.int64)
         order[np.r_[np.flatnonzero(~uneven), np.flatnonzero(uneven)]] = np.arange(len(texts))
-        return _gathered(ids, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
+        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(np.r_[n_words, n_others])]]
+        joined, in_text = gathered(ids, (np.cumsum(counts) - counts)[at], lengths), np.diff(ends)
+        if not len(others):
+            return joined, in_text
+        return gathered(joined, ends[:-1][order], in_text[order]), in_text[order]
 
 
 def list_array(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -172,7 +184,7 @@ class BytePairCodec:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(strings), np.uint8)
         self.split = regex.compile(SPLIT)
-        self.encode_texts = PieceEncoder(lambda new: map(self._encode_piece, new))
+        self.encode_texts = PieceEncoder(self._encode_pieces)
         marks = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.at_special = regex.compile(f"({marks})") if marks else None
 
@@ -206,15 +218,17 @@ class BytePairCodec:
                     heappush(queue, (merges[pair], h, pair))
         return [s for s in symbols if s >= 0]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for part in self.at_special.split(piece) if self.at_special else [piece]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for word in self.split.findall(part):
-                    ids += self.merge(word.encode())
-        return array("I", ids).tobytes()
+    def _encode_pieces(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = array("I"), [0]
+        for piece in new.to_pylist():
+            for part in self.at_special.split(piece) if self.at_special else [piece]:
+                if part in self.special:
+                    ids.append(self.special[part])
+                else:
+                    for word in self.split.findall(part):
+                        ids.extend(self.merge(word.encode()))
+            ends.append(len(ids))
+        return np.array(ids, "<u4"), np.diff(ends)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. Strings of special tokens in it become their ids."""
@@ -222,7 +236,7 @@ class BytePairCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, special tokens included; invalid UTF-8 is replaced."""
-        return _gathered(self.letters, self.starts[ids], self.lengths[ids]).tobytes().decode("utf-8", "replace")
+        return gathered(self.letters, self.starts[ids], self.lengths[ids]).tobytes().decode("utf-8", "replace")
 
 
 _codecs: dict[int, BytePairCodec] = {}

@@ -9,19 +9,20 @@ reader fetch single documents, or only the counts.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sessionlytics.llm import common
-from sessionlytics.llm.bpe import PieceEncoder, list_array, read_tokenizer
+from sessionlytics.llm.bpe import LOOSE, PieceEncoder, gathered, list_array, read_tokenizer
 from sessionlytics.sources.workdir import new_run_dir
 
 # Id appended to each document.
@@ -37,9 +38,61 @@ FILE_LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 
+# Pieces of text that the tokenizer encodes as one.
+JOINED_PIECES = 1024
+
 _encoders: dict[int, PieceEncoder] = {}
 
 
+def _token_sizes(tokenizer_json: str) -> np.ndarray:
+    """Bytes of text that each id of a byte-level vocabulary stands for."""
+    spec = json.loads(tokenizer_json)
+    sizes = {i: len(token) for token, i in spec["model"]["vocab"].items()}
+    sizes |= {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
+    return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+
+
+def _joined_encoder(tokenizer: Tokenizer, sizes: np.ndarray):
+    """Function that gives the ids of an array of pieces, joined, and their number in each.
+
+    Pieces that start with their only outer space have the same tokens side by side as
+    alone. So many are encoded as one text, and the sizes of the tokens tell where each ends.
+    """
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def run(new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        loose = pc.match_substring_regex(new, LOOSE)
+        spaced, others = new.filter(pc.invert(loose)), new.filter(loose)
+        ids, counts = [], []
+        starts = range(0, len(spaced), JOINED_PIECES)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([*starts, len(spaced)], pa.int32()), spaced), "")
+        for start, text in zip(starts, texts, strict=True):
+            some = spaced.slice(start, JOINED_PIECES)
+            (found,) = encode([text.as_py()])
+            ends, token_ends = np.cumsum(pc.binary_length(some).to_numpy()), np.r_[0, np.cumsum(sizes[found])]
+            last = np.searchsorted(token_ends, ends)
+            if token_ends[-1] == ends[-1] and (token_ends[last] == ends).all():
+                ids.append(found)
+                counts.append(np.diff(last, prepend=0))
+            else:  # the vocabulary changes texts or joins words
+                alone = encode(some.to_pylist())
+                ids += alone
+                counts.append([len(x) for x in alone])
+        for start in range(0, len(others), JOINED_PIECES):
+            alone = encode(others.slice(start, JOINED_PIECES).to_pylist())
+            ids += alone
+            counts.append([len(x) for x in alone])
+        is_loose = loose.to_numpy(zero_copy_only=False)
+        order = np.empty(len(new), np.int64)
+        order[np.r_[np.flatnonzero(~is_loose), np.flatnonzero(is_loose)]] = np.arange(len(new))
+        joined, lengths = np.concatenate(ids), np.concatenate(counts).astype(np.int64)
+        return gathered(joined, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
+
+    return run
+
+
 def _encoder(tokenizer_json: str) -> PieceEncoder:
     """The worker's encoder for a vocabulary; it keeps what it has encoded."""
     key = hash(tokenizer_json)
@@ -50,9 +103,7 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         _encoders.clear()
-        _encoders[key] = PieceEncoder(
-            lambda new: (array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        )
+        _encoders[key] = PieceEncoder(_joined_encoder(tokenizer, _token_sizes(tokenizer_json)))
     return _encoders[key]
 
 
