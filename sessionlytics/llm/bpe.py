@@ -29,8 +29,8 @@ from sessionlytics.llm.common import documents
 # The split pattern of byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of pieces and ids that a worker remembers, and bytes of text looked up at once.
-REMEMBERED_BYTES = 48 << 20
-TEXT_BYTES = 8 << 20
+REMEMBERED_BYTES = 24 << 20
+TEXT_BYTES = 3 << 20
 
 # Pieces that end with a letter and one mark.
 _MARKED = r"\p{L}[.,;:!?)]$"
@@ -115,6 +115,7 @@ class PieceEncoder:
             before = ends[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(ends, before + TEXT_BYTES, "right")))
             parts.append(self._some(texts.slice(start, end - start)))
+            pa.default_memory_pool().release_unused()  # else each worker keeps the largest part's memory
             start = end
         if not parts:
             return np.zeros(0, "<u4"), np.zeros(0, np.int64)

@@ -71,3 +71,13 @@ def test_remembered_pieces_take_little_memory():
     taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
     tracemalloc.stop()
     assert taken < 60 * n
+
+
+def test_long_batches_take_memory_part_by_part():
+    encode = bpe.PieceEncoder(lambda new: (np.ones(3 * len(new), "<u4"), np.full(len(new), 3)))
+    texts = pa.array([" ".join(f"{k}word{i}" for i in range(300)) for k in range(3000)])  # 10 MB
+    tracemalloc.start()
+    encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
