@@ -40,6 +40,9 @@ FREQUENT = 64
 CELL_BITS = 24
 # Longs in a set's sketch, whose bits tell whether an odd number of shingles fall there.
 SKETCH_LONGS = 8
+# Sets of more shingles fill such a sketch; they have a second one of this many longs.
+LONG_SET = 1000
+LONG_SKETCH_LONGS = 128
 # Pivots of each region at the first and at the second level. Regions with more
 # sets that are in different components after these are joined in blocks.
 PIVOTS = (1, 32)
@@ -63,11 +66,11 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return (total ^ len(shingles)) - (1 << 63)
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each of 64 * SKETCH_LONGS cells: whether it holds an odd number of the
+def _sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """One bit for each of 64 * ``longs`` cells: whether it holds an odd number of the
     set's shingles. Sets differ in at least as many shingles as their sketches in bits.
     """
-    held = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    held = np.bincount((shingles % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs)
     return np.packbits((held & 1).astype(bool)).view(np.int64)
 
 
@@ -88,24 +91,25 @@ def _region_order(shingles: np.ndarray, frequent: np.ndarray | None) -> tuple[np
 
 
 def _describe(size: int, percent: int):
-    """Arrow function: for each document its set's size, fingerprint and sketch and its
+    """Arrow function: for each document its set's size, fingerprint and sketches and its
     first regions, for a set that the batch holds more than once only in one row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, sets, counts, sketches, regions = set(), [], [], [], []
+            seen, sets, counts, sketches, long_sketches, regions = set(), [], [], [], [], []
             for own in shingle_sets(batch["text"], size):
                 key = _fingerprint(own)
                 sets.append(key)
                 counts.append(len(own))
                 sketches.append(_sketch(own))
+                long_sketches.append(_sketch(own, LONG_SKETCH_LONGS) if len(own) > LONG_SET else None)
                 first = own[: len(own) - _keep_length(len(own), percent) + 1] if len(own) else own
                 regions.append(None if key in seen else first.view(np.int64))
                 seen.add(key)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(regions, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "set_id", "n_shingles", "sketch", "regions"],
+                [batch["doc_id"], batch["text_hash"], pa.array(sets, pa.int64()), pa.array(counts, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(long_sketches, pa.list_(pa.int64())), pa.array(regions, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "set_id", "n_shingles", "sketch", "long_sketch", "regions"],
             )
 
     return run
@@ -182,6 +186,9 @@ def _ranked(members: DataFrame, pivots: int) -> DataFrame:
     """The members that share a region with an earlier one: their rank in it, and
     the region's first ``pivots`` members as far as they precede them.
     """
+    members = members.repartition("region")  # before columns are made from others, so these are not shuffled
+    if "component" not in members.columns:  # each set is one of its own at first
+        members = members.withColumn("component", F.col("set_id"))
     order = Window.partitionBy("region").orderBy("rare", "set_id")
     row = F.struct("set_id", "n", "place", "component")
     return members.select(
@@ -214,7 +221,13 @@ def _alike(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     differ = sum(F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_LONGS))
     total = F.col("x.n_shingles") + F.col("y.n_shingles")
-    return both.where(100 * (total - differ) >= percent * (total + differ)).select("a", "b")
+    alike = both.where(100 * (total - differ) >= percent * (total + differ)).select("a", "b", total.alias("total"))
+    # What is left of long sets is held against their long sketches; other pairs stay.
+    long_sets = described.where("long_sketch IS NOT NULL").groupBy("set_id").agg(F.first("long_sketch").alias("s"))
+    both = alike.join(long_sets.toDF("a", "x"), "a", "left").join(long_sets.toDF("b", "y"), "b", "left")
+    bits = F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.coalesce(F.aggregate(bits, F.lit(0), lambda n, m: n + m), F.lit(0))
+    return both.where(100 * (F.col("total") - differ) >= percent * (F.col("total") + differ)).select("a", "b")
 
 
 def _texts_of(docs: DataFrame, described: DataFrame, roles: DataFrame, used: ExitStack) -> DataFrame:
@@ -333,12 +346,11 @@ def _placed(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, sketch array<long>, regions array<long>")
+    sets = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, sketch array<long>, long_sketch array<long>, regions array<long>")
     with common.temporary(sets, "jaccard-sets") as sets:
         table = spark.sparkContext.broadcast(_frequent_table(sets).tobytes())
         described = common.stored(sets.drop("regions"), "jaccard-sets")
     members = docs.mapInArrow(_members(size, percent, table), "region long, set_id long, n int, rare int, place int")
-    members = members.withColumn("component", F.col("set_id"))
     components = None
     for pivots in PIVOTS:
         with ExitStack() as used:  # only components and the mixed regions go on

@@ -34,3 +34,22 @@ def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
     found = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_components(docs).collect()}
     assert found == {i: i for i in range(20)} | {20: 0}
     assert len(compared) == 1
+
+
+def test_long_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(9)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = words(900)
+    texts = [f"{passage} {words(3000)}" for _ in range(6)]
+    texts.append(texts[0] + " end")
+    compared, measure = [], jaccard_join._measure
+
+    def spy(docs, described, pairs, *rest):
+        compared.extend(pairs.collect())
+        return measure(docs, described, pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_measure", spy)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_components(docs).collect()}
+    assert found == {i: i for i in range(6)} | {6: 0}
+    assert len(compared) == 1
