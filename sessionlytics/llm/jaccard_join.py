@@ -213,29 +213,28 @@ def _region_pairs(ranked: DataFrame, percent: int) -> DataFrame:
     return near.where(fits).select(F.col("p.set_id").alias("a"), F.col("set_id").alias("b"))
 
 
-def _alike(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of sets (a, b) without those whose sketches differ in more bits than the
     shingles of linked sets can.
     """
-    sets = described.groupBy("set_id").agg(F.first(F.struct("n_shingles", "sketch")).alias("s"))
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    short = sets.select("set_id", F.struct("n_shingles", "sketch"))
+    both = pairs.join(short.toDF("a", "x"), "a").join(short.toDF("b", "y"), "b")
     differ = sum(F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_LONGS))
     total = F.col("x.n_shingles") + F.col("y.n_shingles")
     alike = both.where(100 * (total - differ) >= percent * (total + differ)).select("a", "b", total.alias("total"))
     # What is left of long sets is held against their long sketches; other pairs stay.
-    long_sets = described.where("long_sketch IS NOT NULL").groupBy("set_id").agg(F.first("long_sketch").alias("s"))
+    long_sets = sets.where("long_sketch IS NOT NULL").select("set_id", "long_sketch")
     both = alike.join(long_sets.toDF("a", "x"), "a", "left").join(long_sets.toDF("b", "y"), "b", "left")
     bits = F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.coalesce(F.aggregate(bits, F.lit(0), lambda n, m: n + m), F.lit(0))
     return both.where(100 * (F.col("total") - differ) >= percent * (F.col("total") + differ)).select("a", "b")
 
 
-def _texts_of(docs: DataFrame, described: DataFrame, roles: DataFrame, used: ExitStack) -> DataFrame:
+def _texts_of(docs: DataFrame, sets: DataFrame, roles: DataFrame, used: ExitStack) -> DataFrame:
     """``roles`` with the text of one document of each ``set_id``, to be read before ``used``
     is closed. Texts without a role are mostly left out before the shuffle.
     """
-    one = described.groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("of"))
-    wanted = used.enter_context(common.temporary(roles.join(one, "set_id"), "jaccard-roles"))
+    wanted = used.enter_context(common.temporary(roles.join(sets.select("set_id", "of"), "set_id"), "jaccard-roles"))
     table = docs.sparkSession.sparkContext.broadcast(_bit_table(wanted, "of.text_hash").tobytes())
 
     def has_role(hashes: pa.Array) -> pa.Array:
@@ -246,7 +245,7 @@ def _texts_of(docs: DataFrame, described: DataFrame, roles: DataFrame, used: Exi
     return texts.join(wanted, same).select(*roles.columns, "text")
 
 
-def _measure(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int, percent: int, used: ExitStack) -> DataFrame:
+def _measure(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int, used: ExitStack) -> DataFrame:
     """The linked ones among the pairs of sets (a, b). The sets paired with one
     pivot are compared in groups, each with a copy of its text.
     """
@@ -258,7 +257,7 @@ def _measure(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int,
         grouped.select("pivot", "part", F.lit(False).alias("is_member"), F.col("pivot").alias("set_id")).distinct()
     )
     return (
-        _texts_of(docs, described, roles, used)
+        _texts_of(docs, sets, roles, used)
         .repartition("pivot", "part")
         .sortWithinPartitions("pivot", "part", "is_member", "set_id")
         .mapInArrow(_verify(size, percent), "a long, b long")
@@ -295,25 +294,25 @@ def _block_links(size: int, percent: int):
     return run
 
 
-def _join_blocks(docs: DataFrame, described: DataFrame, members: DataFrame, size: int, percent: int, used: ExitStack) -> DataFrame:
+def _join_blocks(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int, percent: int, used: ExitStack) -> DataFrame:
     """Links that connect the sets of each region, whatever its size. Regions with
     the same first pivot are one. Its sets are dealt to blocks, and each pair of
     blocks is joined in a task of its own.
     """
     pivot = members.groupBy("region").agg(F.min(F.struct("rare", "set_id"))["set_id"].alias("pivot"))
-    sets = members.join(pivot, "region").select("pivot", "set_id").distinct()
-    blocks = sets.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    placed = members.join(pivot, "region").select("pivot", "set_id").distinct()
+    blocks = placed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     own = F.expr("pmod(xxhash64(set_id), blocks)")
     other = F.explode(F.expr("sequence(0L, greatest(blocks - 2, 0L))"))
     # With one or two blocks all sets meet in one task; else in a task for each pair of blocks.
-    dealt = sets.join(blocks, "pivot").select("pivot", "set_id", "blocks", own.alias("own"), other.alias("k"))
+    dealt = placed.join(blocks, "pivot").select("pivot", "set_id", "blocks", own.alias("own"), other.alias("k"))
     mate = F.when(F.col("k") < F.col("own"), F.col("k")).otherwise(F.col("k") + 1)
     many = F.col("blocks") > 2
     roles = dealt.select(
         "pivot", "set_id",
         F.when(many, F.least("own", mate)).otherwise(0).alias("low"), F.when(many, F.greatest("own", mate)).otherwise(0).alias("high"),
     )
-    rows = _texts_of(docs, described, roles, used)
+    rows = _texts_of(docs, sets, roles, used)
     return rows.groupBy("pivot", "low", "high").applyInArrow(_block_links(size, percent), "a long, b long").where("a <> b")
 
 
@@ -346,21 +345,25 @@ def _placed(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, sketch array<long>, long_sketch array<long>, regions array<long>")
-    with common.temporary(sets, "jaccard-sets") as sets:
-        table = spark.sparkContext.broadcast(_frequent_table(sets).tobytes())
-        described = common.stored(sets.drop("regions"), "jaccard-sets")
+    rows = docs.mapInArrow(_describe(size, percent), f"doc_id {id_type}, text_hash long, set_id long, n_shingles long, sketch array<long>, long_sketch array<long>, regions array<long>")
+    with common.temporary(rows, "jaccard-sets") as rows:
+        table = spark.sparkContext.broadcast(_frequent_table(rows).tobytes())
+        described = common.stored(rows.select("doc_id", "text_hash", "set_id", "n_shingles"), "jaccard-sets")
+        # One row for each set, with the document that lends it its text.
+        of = F.min(F.struct("text_hash", "doc_id")).alias("of")
+        sets = rows.groupBy("set_id").agg(of, *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "long_sketch")])
+        sets = common.stored(sets, "jaccard-sets")
     members = docs.mapInArrow(_members(size, percent, table), "region long, set_id long, n int, rare int, place int")
     components = None
     for pivots in PIVOTS:
         with ExitStack() as used:  # only components and the mixed regions go on
             ranked = used.enter_context(common.temporary(_ranked(members, pivots), "jaccard-regions"))
-            pairs = used.enter_context(common.temporary(_alike(_region_pairs(ranked, percent).distinct(), described, percent), "jaccard-candidates"))
-            components = _extended(components, _measure(docs, described, pairs, size, percent, used))
+            pairs = used.enter_context(common.temporary(_alike(_region_pairs(ranked, percent).distinct(), sets, percent), "jaccard-candidates"))
+            components = _extended(components, _measure(docs, sets, pairs, size, percent, used))
             members = _mixed_regions(ranked.where(F.col("rank") > pivots), components)
     if not members.isEmpty():
         with ExitStack() as used:
-            components = _extended(components, _join_blocks(docs, described, members, size, percent, used))
+            components = _extended(components, _join_blocks(docs, sets, members, size, percent, used))
     return described.join(components, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )

@@ -40,3 +40,17 @@ def test_long_chains_are_one_component(spark):
     random.Random(2).shuffle(edges)
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_steps_to_components_are_small_queries(spark, monkeypatch):
+    joins, store = [], components.temporary
+
+    def spy(df, purpose):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df, purpose)
+
+    monkeypatch.setattr(components, "temporary", spy)
+    edges = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(30, 40)]
+    found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == dict.fromkeys(range(21), 0) | dict.fromkeys([*range(30, 40), 50], 30)
+    assert max(joins) == 1
